@@ -118,3 +118,16 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
         for i, c in enumerate(dense):
             result[c] = [float(v) for v in row[f"p_{i}"]]
     return result
+
+
+def value_at_position(df: DataFrame, column: str, position: int, n: int | None = None):
+    """The value at 0-based ascending ``position`` among non-null ``column``.
+
+    Returned with its Spark type (a decimal stays a decimal), so it can be
+    compared exactly with the column.
+    """
+    if n is None:
+        n = df.where(F.col(column).isNotNull()).count()
+    if not 0 <= position < n:
+        raise IndexError(f"position {position} outside 0..{n - 1}")
+    return _values_at(df, column, {position}, n)[position]

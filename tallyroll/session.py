@@ -8,6 +8,7 @@ only fill in defaults that are missing, so a cluster's own configuration
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name; a private
+        # folder on this machine is the shared folder of a local run.
+        root = tempfile.mkdtemp(prefix="tallyroll-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
