@@ -39,3 +39,9 @@ def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PRODUCT_CATALOG)
+
+
+def raw_order_lines_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract with its stored order as hidden ``_src``/``_pos`` columns."""
+    from tallyroll.sources.files import read_raw_parquet
+    return read_raw_parquet(spark, table_path(folder, RAW_ORDER_LINES))
