@@ -25,7 +25,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
           .option("mode", "PERMISSIVE").csv(path))
     return df.select(
         *RAW_COLUMNS,
-        F.concat(F.col("_metadata.file_name"), F.lit("#"),
+        F.concat(F.col("_metadata.file_path"), F.lit("#"),
                  F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")).alias("_src"),
         F.monotonically_increasing_id().alias("_pos"))
 
@@ -33,7 +33,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The extract as Parquet, with its file order as ``_src``/``_pos``."""
     df = spark.read.schema(RAW_SCHEMA).parquet(path)
-    return df.select(*RAW_COLUMNS, F.col("_metadata.file_name").alias("_src"),
+    return df.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_src"),
                      F.col("_metadata.row_index").alias("_pos"))
 
 
