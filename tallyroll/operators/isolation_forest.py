@@ -32,13 +32,12 @@ POOL_FACTOR = 2
 
 def c_factor(m: int | np.ndarray) -> np.ndarray:
     """Average path length of an unsuccessful search in a BST of m items."""
-    m = np.asarray(m, dtype=np.float64)
-    out = np.zeros_like(m)
-    big = m > 1
-    mm = m[big]
-    harmonic = np.array([np.sum(1.0 / np.arange(1, int(v))) if v > 1 else 0.0 for v in mm])
-    out[big] = 2.0 * harmonic - 2.0 * (mm - 1.0) / mm
-    return out
+    m = np.asarray(m, dtype=np.int64)
+    top = int(m.max()) if m.size else 0
+    harmonic = np.concatenate([[0.0], np.cumsum(1.0 / np.arange(1, max(top, 1) + 1))])
+    mm = np.maximum(m, 1).astype(np.float64)
+    out = 2.0 * harmonic[np.maximum(m - 1, 0)] - 2.0 * (mm - 1.0) / mm
+    return np.where(m > 1, out, 0.0)
 
 
 def _grow(x: np.ndarray, rng: np.random.Generator, height: int) -> dict[str, np.ndarray]:
@@ -67,6 +66,11 @@ def _grow(x: np.ndarray, rng: np.random.Generator, height: int) -> dict[str, np.
             "right": np.array(right), "size": np.array(size)}
 
 
+def _with_leaf_paths(tree: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Precompute c(size) per node so scoring adds it by lookup."""
+    return {**tree, "leaf_c": c_factor(tree["size"])}
+
+
 def path_lengths(x: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
     """Depth reached by each row plus c(leaf size)."""
     node = np.zeros(len(x), dtype=np.int64)
@@ -80,7 +84,8 @@ def path_lengths(x: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
         go_left = x[rows, f[rows]] < tree["threshold"][node[rows]]
         node[rows] = np.where(go_left, tree["left"][node[rows]], tree["right"][node[rows]])
         depth[rows] += 1
-    return depth + c_factor(tree["size"][node])
+    leaf_c = tree["leaf_c"] if "leaf_c" in tree else c_factor(tree["size"])
+    return depth + leaf_c[node]
 
 
 _TREE_SCHEMA = T.StructType([T.StructField("tree", T.IntegerType()),
@@ -119,7 +124,7 @@ def fit_forest(df: DataFrame, features: Sequence[str], n_trees: int = N_TREES, s
         yield pd.DataFrame(out, columns=["tree", "feature", "threshold", "left", "right", "size"])
 
     rows = spark.range(n_trees).mapInPandas(grow, _TREE_SCHEMA).collect()
-    trees = [{k: np.array(r[k]) for k in ("feature", "threshold", "left", "right", "size")}
+    trees = [_with_leaf_paths({k: np.array(r[k]) for k in ("feature", "threshold", "left", "right", "size")})
              for r in sorted(rows, key=lambda r: r["tree"])]
     return trees, psi
 

@@ -3,9 +3,9 @@
 ``approx_price_fences`` uses Spark's ``percentile_approx`` (a mergeable
 quantile sketch, bounded memory per task); the accuracy setting gives a
 rank error well inside 0.1%. ``approx_monthly_distinct_counts`` uses
-HyperLogLog++ per month and recounts exactly only the months whose sketch
-estimate is small, where an exact count is cheap and a sketch's error would
-be visible.
+an HLL sketch (Apache DataSketches, compact registers, mergeable across
+tasks) per month and recounts exactly only the months whose estimate is
+small, where an exact count is cheap and a sketch's error would be visible.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from tallyroll.sources import tables
 
 # percentile_approx accuracy: relative rank error is 1 / accuracy.
 PERCENTILE_ACCURACY = 100_000
-# Relative standard deviation of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.005
-# Months whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1_000
+# log2 of the HLL sketch size: 2^16 registers, about 0.4% relative error,
+# so the 2% bound sits near five standard errors.
+HLL_LG_K = 16
+# Months whose estimate is below this are recounted exactly; a true count
+# under 100 always estimates far below it at this precision.
+EXACT_BELOW = 200
 
 
 def approx_price_fences(raw: DataFrame, k: float = 3.0) -> DataFrame:
@@ -39,8 +41,8 @@ def approx_monthly_distinct_counts(lines: DataFrame) -> DataFrame:
     """Per month: estimated distinct orders and customers, exact line count."""
     month = cal.month_start()
     est = lines.groupBy(month.alias("_m")).agg(
-        F.approx_count_distinct("order_id", DISTINCT_RSD).alias("_o"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_c"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", HLL_LG_K)).alias("_o"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("_c"),
         F.count(F.lit(1)).alias("lines"))
     small = est.where((F.col("_o") < EXACT_BELOW) | (F.col("_c") < EXACT_BELOW)).select("_m")
     exact = (attach(lines.withColumn("_m", month), small, ["_m"], how="left_semi")

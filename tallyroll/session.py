@@ -72,10 +72,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where registered jobs write their tables.
 
-    ``tallyroll.output.dir`` wins when set; otherwise an ``outputs`` folder
+    ``spark.tallyroll.outputDir`` wins when set; otherwise an ``outputs`` folder
     beside the checkpoints on the same shared storage.
     """
-    root = spark.conf.get("tallyroll.output.dir", None)
+    root = spark.conf.get("spark.tallyroll.outputDir", None)
     if root:
         return root.rstrip("/")
     return os.path.join(checkpoint_root(spark), "outputs")

@@ -45,7 +45,7 @@ def spark(scratch):
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.driver.memory": "8g",
               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-              "tallyroll.output.dir": os.path.join(scratch, "outputs")})
+              "spark.tallyroll.outputDir": os.path.join(scratch, "outputs")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
