@@ -83,18 +83,24 @@ def _values_at(df: DataFrame, column: str, positions: set[int], n: int) -> dict[
 
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                      dense_limit: int = DENSE_LIMIT, strategy: str = "auto"
-                      ) -> dict[str, list[float | None]]:
+                      dense_limit: int = DENSE_LIMIT, strategy: str = "auto",
+                      sizes: dict[str, tuple[int, int]] | None = None) -> dict[str, list[float | None]]:
     """Exact percentiles of several numeric columns, as Python floats.
 
     Returns ``{column: [value per prob]}``; a column without non-null values
     gives ``None``s. ``strategy`` is ``auto``, ``dense`` (Spark's
-    ``percentile``) or ``select`` (distributed selection).
+    ``percentile``) or ``select`` (distributed selection). ``sizes`` may pass
+    in each column's (non-null count, approximate distinct count) when an
+    earlier pass already measured them.
     """
     columns = list(columns)
-    sized = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                   *[F.approx_count_distinct(c).alias(f"d_{i}") for i, c in enumerate(columns)]
-                   ).first()
+    if sizes is not None and all(c in sizes for c in columns):
+        sized = {f"n_{i}": sizes[c][0] for i, c in enumerate(columns)}
+        sized.update({f"d_{i}": sizes[c][1] for i, c in enumerate(columns)})
+    else:
+        sized = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+                       *[F.approx_count_distinct(c).alias(f"d_{i}") for i, c in enumerate(columns)]
+                       ).first()
     result: dict[str, list[float | None]] = {}
     dense = []
     for i, c in enumerate(columns):
