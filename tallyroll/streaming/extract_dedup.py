@@ -22,7 +22,8 @@ from tallyroll.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tallyroll.streaming.versioned import read_all, read_before, write_version
 
 KEY_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("product_id", T.StringType()),
-                           T.StructField("customer_id", T.StringType()), T.StructField("_day", T.DateType())])
+                           T.StructField("customer_id", T.StringType()), T.StructField("_day", T.DateType()),
+                           T.StructField("_month", T.DateType())])
 
 
 def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,16 +40,22 @@ def _day(grain: str):
 def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain: str = "day") -> None:
     """Emit the batch's first rows of keys not emitted by earlier batches."""
     spark = batch.sparkSession
-    parsed = parse_extract_dates(batch).withColumn("_day", _day(grain))
-    first = parsed.groupBy(*LINE_KEYS, "_day").agg(F.min(F.struct(*ORDER_COLUMNS, *RAW_COLUMNS)).alias("_r"))
+    parsed = parse_extract_dates(batch).withColumns({"_day": _day(grain),
+                                                     "_month": F.trunc("order_date", "month")})
+    first = (parsed.groupBy(*LINE_KEYS, "_day", "_month")
+             .agg(F.min(F.struct(*ORDER_COLUMNS, *RAW_COLUMNS)).alias("_r")))
     key_schema = KEY_SCHEMA if grain == "day" else T.StructType(
-        KEY_SCHEMA.fields[:3] + [T.StructField("_day", T.TimestampType())])
-    seen = read_before(spark, f"{output_path}/keys", batch_id, key_schema)
+        KEY_SCHEMA.fields[:3] + [T.StructField("_day", T.TimestampType()), KEY_SCHEMA.fields[4]])
+    # A repeat shares its original's order day, hence its month: only the
+    # months present in this batch need to be checked against history.
+    months = [r[0] for r in first.select("_month").distinct().collect()]
+    seen = read_before(spark, f"{output_path}/keys", batch_id, key_schema, partition=("_month", months))
     cond = [first[k] == seen[k] for k in LINE_KEYS] + [first["_day"].eqNullSafe(seen["_day"])]
     fresh = first.join(seen, cond, "left_anti")
     rows = fresh.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS + RAW_COLUMNS])
     write_version(rows, f"{output_path}/rows", batch_id)
-    write_version(fresh.select(*LINE_KEYS, "_day"), f"{output_path}/keys", batch_id)
+    write_version(fresh.select(*LINE_KEYS, "_day", "_month"), f"{output_path}/keys", batch_id,
+                  partition_by="_month")
 
 
 def start_extract_dedup(stream: DataFrame, output_path: str, checkpoint_path: str, grain: str = "day",

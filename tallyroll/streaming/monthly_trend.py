@@ -33,7 +33,9 @@ def trend_micro_batch(batch: DataFrame, batch_id: int, state_path: str) -> None:
     spark = batch.sparkSession
     lines = batch.withColumn("month", cal.month_start())
     money = lines.groupBy("month").agg(F.sum("sales").alias("ds"), F.sum("profit").alias("dp"))
-    seen = read_before(spark, f"{state_path}/orders", batch_id, SEEN_SCHEMA)
+    # Only the months this batch touches can hold its orders already.
+    months = [r[0] for r in lines.select("month").distinct().collect()]
+    seen = read_before(spark, f"{state_path}/orders", batch_id, SEEN_SCHEMA, partition=("month", months))
     new_orders = lines.select("month", "order_id").distinct().join(seen, ["month", "order_id"], "left_anti")
     counts = new_orders.groupBy("month").agg(F.count(F.lit(1)).alias("do"))
     prev = read_latest_before(spark, f"{state_path}/totals", batch_id, TOTALS_SCHEMA)
@@ -43,7 +45,7 @@ def trend_micro_batch(batch: DataFrame, batch_id: int, state_path: str) -> None:
         (F.coalesce("profit", F.lit(0)) + F.coalesce("dp", F.lit(0))).cast("decimal(38,2)").alias("profit"),
         (F.coalesce("orders", F.lit(0)) + F.coalesce("do", F.lit(0))).cast("long").alias("orders")))
     write_version(merged.coalesce(1), f"{state_path}/totals", batch_id)
-    write_version(new_orders, f"{state_path}/orders", batch_id)
+    write_version(new_orders, f"{state_path}/orders", batch_id, partition_by="month")
 
 
 def start_monthly_trend(stream: DataFrame, state_path: str, checkpoint_path: str,

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def write_version(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def _exists(spark: SparkSession, root: str) -> bool:
@@ -25,13 +28,27 @@ def _exists(spark: SparkSession, root: str) -> bool:
     return fs.exists(path)
 
 
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """All rows written by batches before ``batch_id`` (empty when none)."""
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType,
+                partition: tuple[str, list] | None = None) -> DataFrame:
+    """All rows written by batches before ``batch_id`` (empty when none).
+
+    ``partition`` = (column, values) keeps only those values of a partition
+    column written by ``write_version(..., partition_by=column)``; the filter
+    prunes whole folders, so only the relevant slice of history is read.
+    """
     if not _exists(spark, root):
         return spark.createDataFrame([], schema)
     df = (spark.read.option("basePath", root).schema(
         T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(root))
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    df = df.where(F.col("batch_id") < batch_id)
+    if partition is not None:
+        column, values = partition
+        wanted = [v for v in values if v is not None]
+        cond = F.col(column).isin(wanted) if wanted else F.lit(False)
+        if any(v is None for v in values):
+            cond = cond | F.col(column).isNull()
+        df = df.where(cond)
+    return df.drop("batch_id")
 
 
 def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
