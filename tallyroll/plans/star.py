@@ -431,6 +431,11 @@ ORDER BY sum(f.sales), product_name LIMIT 10
 """
 
 
+def sliced_report(star: Star, report, filters: Mapping | None = None) -> DataFrame:
+    """Run a line-level report (payment distribution, shipping performance, ...) on a slice."""
+    return report(sliced_lines(star, filters))
+
+
 def sales_by_dimension(star: Star, dim: str = "state", filters: Mapping | None = None) -> DataFrame:
     """Core measures for each value of one breakdown dimension under the slice."""
     if dim not in BREAKDOWNS:
