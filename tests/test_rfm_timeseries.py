@@ -50,3 +50,9 @@ def test_daily_series_gap_fill(spark):
     rows = T.daily_sales_series(df).collect()
     assert [float(r["y"]) for r in rows] == [10.0, 0.0, 20.0]
     assert [r["rolling_7d_avg"] for r in rows] == [10.0, 5.0, 10.0]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_feature_scaling_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(R.rfm_feature_scaling(tables.order_lines(spark, d)), d, R.RFM_FEATURE_SCALING_SQL, rel=1e-9)
