@@ -77,3 +77,36 @@ def test_write_star_round_trip(spark, sf_dir, scratch):
         written = S.write_star(S.build_star(lines), out)
     assert written.fact.count() == lines.count()
     assert written.customers.count() == lines.select("customer_id").distinct().count()
+
+
+def test_date_filters_apply_after_time_intelligence(spark, sf_dir):
+    st = S.build_star(tables.order_lines(spark, sf_dir))
+    full = {r["year_month"]: r["sales_rolling_3m"] for r in S.sales_rolling_3m(st).collect()}
+    only = {r["year_month"]: r["sales_rolling_3m"] for r in S.sales_rolling_3m(st, {"year": [2024]}).collect()}
+    assert set(only) == {m for m in full if m.startswith("2024")}
+    assert only["2024-01"] == full["2024-01"]
+    mtd = S.sales_mtd(st, {"year": [2025], "quarter": ["Q2"]}).collect()
+    assert {r["date"].month for r in mtd} == {4, 5, 6}
+    yoy = {r["period"]: r for r in S.sales_yoy(st, "month", filters={"year": [2024]}).collect()}
+    all_yoy = {r["period"]: r for r in S.sales_yoy(st, "month").collect()}
+    assert yoy["2024-03"]["prior_sales"] == all_yoy["2024-03"]["prior_sales"] > 0
+
+
+@pytest.mark.parametrize("grain", ["quarter", "year"])
+def test_yoy_grains_against_pandas(spark, sf_dir, grain):
+    st = S.build_star(tables.order_lines(spark, sf_dir))
+    got = {r["period"]: r for r in S.sales_yoy(st, grain).collect()}
+    lines, _ = _brute(sf_dir)
+    lines["y"] = lines["order_date"].dt.year
+    lines["q"] = lines["order_date"].dt.quarter
+    keys = ["y", "q"] if grain == "quarter" else ["y"]
+    sums = lines.groupby(keys)["sales"].sum()
+    for key, total in sums.items():
+        key = key if isinstance(key, tuple) else (key,)
+        period = f"{key[0]}-Q{key[1]}" if grain == "quarter" else str(key[0])
+        prior_key = (key[0] - 1,) + key[1:]
+        prior = float(sums.get(prior_key if len(prior_key) > 1 else prior_key[0], 0))
+        r = got[period]
+        assert abs(r["sales"] - float(total)) < 1e-6 and abs(r["prior_sales"] - prior) < 1e-6
+        expected = (float(total) - prior) / prior if prior else 0.0
+        assert abs(r["sales_yoy"] - expected) < 1e-9
