@@ -69,3 +69,26 @@ def test_value_at_position_select_path(spark, monkeypatch):
 def test_percentiles_of_empty_column(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_percentiles(df, ["x"], [0.5]) == {"x": [None]}
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_global_number_orders_nulls_like_spark(spark, ascending):
+    rnd = random.Random(0)
+    rows = [(f"k{i:03d}", None if i % 7 == 0 else rnd.randint(0, 20)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, v int")
+    first = asc("v") if ascending else desc("v")
+    got = {r["id"]: r["n"] for r in global_number(df, [first, asc("id")], "n", buckets=12, sample_size=60).collect()}
+
+    def key(r):
+        v = r[1]
+        if ascending:
+            return ((0, 0) if v is None else (1, v), r[0])
+        return ((1, 0) if v is None else (0, -v), r[0])
+
+    assert got == {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "id string, v int")
+    assert global_number(empty, [asc("v")], "n").count() == 0
+    assert exact_percentiles(empty, ["v"], [0.5]) == {"v": [None]}
