@@ -57,7 +57,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def register_sales(df: DataFrame, name: str = "sales") -> DataFrame:
-    """Expose a clean table to SQL as a temporary view."""
+def register_sales(df: DataFrame, name: str = "sales", path: str | None = None) -> DataFrame:
+    """Expose a clean table to SQL as a temporary view.
+
+    With ``path`` the table is first written there as Parquet partitioned by
+    order year (replacing earlier output) and the view reads the written
+    copy, so year filters prune whole folders.
+    """
+    if path is not None:
+        spark = df.sparkSession
+        write_table(df.withColumn("order_year", F.year("order_date")), path, partition_by=["order_year"])
+        df = spark.read.parquet(path)
     df.createOrReplaceTempView(name)
     return df
