@@ -19,7 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyroll.plans.cleaning import LINE_KEYS, parse_extract_dates
 from tallyroll.sources.files import ORDER_COLUMNS
 from tallyroll.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tallyroll.streaming.versioned import read_all, read_before, write_version
+from tallyroll.streaming.versioned import compacted_before, read_all, write_version
+
+# Emitted keys are compacted into one snapshot every this many batches.
+COMPACT_EVERY = 50
 
 KEY_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("product_id", T.StringType()),
                            T.StructField("customer_id", T.StringType()), T.StructField("_day", T.DateType()),
@@ -37,7 +40,8 @@ def _day(grain: str):
     return F.to_date("order_date") if grain == "day" else F.col("order_date")
 
 
-def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain: str = "day") -> None:
+def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain: str = "day",
+                       compact_every: int = COMPACT_EVERY) -> None:
     """Emit the batch's first rows of keys not emitted by earlier batches."""
     spark = batch.sparkSession
     parsed = parse_extract_dates(batch).withColumns({"_day": _day(grain),
@@ -49,7 +53,8 @@ def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain:
     # A repeat shares its original's order day, hence its month: only the
     # months present in this batch need to be checked against history.
     months = [r[0] for r in first.select("_month").distinct().collect()]
-    seen = read_before(spark, f"{output_path}/keys", batch_id, key_schema, partition=("_month", months))
+    seen = compacted_before(spark, f"{output_path}/keys", f"{output_path}/key_snapshots", batch_id, key_schema,
+                            "_month", compact_every, partition=("_month", months))
     cond = [first[k] == seen[k] for k in LINE_KEYS] + [first["_day"].eqNullSafe(seen["_day"])]
     fresh = first.join(seen, cond, "left_anti")
     rows = fresh.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS + RAW_COLUMNS])
@@ -59,10 +64,10 @@ def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain:
 
 
 def start_extract_dedup(stream: DataFrame, output_path: str, checkpoint_path: str, grain: str = "day",
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the deduplicating stream; ``available_now`` drains what is there and stops."""
     writer = (stream.writeStream
-              .foreachBatch(lambda df, n: dedupe_micro_batch(df, n, output_path, grain))
+              .foreachBatch(lambda df, n: dedupe_micro_batch(df, n, output_path, grain, compact_every))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -18,7 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyroll.functions import calendar as cal
 from tallyroll.functions import measures as M
 from tallyroll.sources.schemas import CLEAN_SCHEMA
-from tallyroll.streaming.versioned import read_before, read_latest_before, write_version
+from tallyroll.streaming.versioned import compacted_before, read_latest_before, write_version
+
+# Counted (month, order) pairs are compacted into one snapshot every this many batches.
+COMPACT_EVERY = 50
 
 TOTALS_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructField("sales", T.DecimalType(38, 2)),
                               T.StructField("profit", T.DecimalType(38, 2)), T.StructField("orders", T.LongType())])
@@ -29,13 +32,14 @@ def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     return spark.readStream.schema(CLEAN_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def trend_micro_batch(batch: DataFrame, batch_id: int, state_path: str) -> None:
+def trend_micro_batch(batch: DataFrame, batch_id: int, state_path: str, compact_every: int = COMPACT_EVERY) -> None:
     spark = batch.sparkSession
     lines = batch.withColumn("month", cal.month_start())
     money = lines.groupBy("month").agg(F.sum("sales").alias("ds"), F.sum("profit").alias("dp"))
     # Only the months this batch touches can hold its orders already.
     months = [r[0] for r in lines.select("month").distinct().collect()]
-    seen = read_before(spark, f"{state_path}/orders", batch_id, SEEN_SCHEMA, partition=("month", months))
+    seen = compacted_before(spark, f"{state_path}/orders", f"{state_path}/order_snapshots", batch_id, SEEN_SCHEMA,
+                            "month", compact_every, partition=("month", months))
     new_orders = lines.select("month", "order_id").distinct().join(seen, ["month", "order_id"], "left_anti")
     counts = new_orders.groupBy("month").agg(F.count(F.lit(1)).alias("do"))
     prev = read_latest_before(spark, f"{state_path}/totals", batch_id, TOTALS_SCHEMA)
@@ -49,8 +53,8 @@ def trend_micro_batch(batch: DataFrame, batch_id: int, state_path: str) -> None:
 
 
 def start_monthly_trend(stream: DataFrame, state_path: str, checkpoint_path: str,
-                        available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(lambda df, n: trend_micro_batch(df, n, state_path))
+                        available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(lambda df, n: trend_micro_batch(df, n, state_path, compact_every))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

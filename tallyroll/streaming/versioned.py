@@ -66,3 +66,51 @@ def read_latest_before(spark: SparkSession, root: str, batch_id: int, schema: T.
     if latest is None:
         return spark.createDataFrame([], schema)
     return full.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def compacted_before(spark: SparkSession, root: str, snapshots: str, batch_id: int, schema: T.StructType,
+                     partition_by: str, every: int,
+                     partition: tuple[str, list] | None = None) -> DataFrame:
+    """Rows of batches before ``batch_id``, read through periodic snapshots.
+
+    Every ``every`` batches the versions before the batch are rewritten once
+    into ``<snapshots>/upto=<n>`` (partitioned like the versions), so later
+    batches read one snapshot plus the few versions after it instead of one
+    folder per past batch. A replayed batch rewrites the same snapshot from
+    the same versions, so the result never changes.
+    """
+    upto = (batch_id // every) * every if every > 0 else 0
+    if upto > 0:
+        target = f"{snapshots.rstrip('/')}/upto={upto}"
+        if not _exists(spark, f"{target}/_SUCCESS"):
+            prev = upto - every
+            has_prev = prev > 0 and _exists(spark, f"{snapshots.rstrip('/')}/upto={prev}/_SUCCESS")
+            recent = _between(spark, root, prev if has_prev else 0, upto, schema)
+            full = _snapshot(spark, snapshots, prev, schema, partition_by).unionByName(recent) if has_prev else recent
+            full.write.mode("overwrite").partitionBy(partition_by).parquet(target)
+        base = _snapshot(spark, snapshots, upto, schema, partition_by)
+    else:
+        base = spark.createDataFrame([], schema)
+    tail = _between(spark, root, upto, batch_id, schema)
+    out = base.unionByName(tail)
+    if partition is not None:
+        column, values = partition
+        wanted = [v for v in values if v is not None]
+        cond = F.col(column).isin(wanted) if wanted else F.lit(False)
+        if any(v is None for v in values):
+            cond = cond | F.col(column).isNull()
+        out = out.where(cond)
+    return out
+
+
+def _snapshot(spark: SparkSession, snapshots: str, upto: int, schema: T.StructType, partition_by: str) -> DataFrame:
+    path = f"{snapshots.rstrip('/')}/upto={upto}"
+    return spark.read.option("basePath", path).schema(schema).parquet(path)
+
+
+def _between(spark: SparkSession, root: str, lo: int, hi: int, schema: T.StructType) -> DataFrame:
+    if not _exists(spark, root):
+        return spark.createDataFrame([], schema)
+    df = (spark.read.option("basePath", root).schema(
+        T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(root))
+    return df.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)).drop("batch_id")
