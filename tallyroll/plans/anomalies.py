@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators.isolation_forest import fit_forest, score
-from tallyroll.operators.materialize import checkpointed
+from tallyroll.operators.materialize import checkpointed, spread
 from tallyroll.operators.quantiles import exact_percentiles
 from tallyroll.sources import tables
 from tallyroll.sources.schemas import LINE_KEY
@@ -24,7 +24,7 @@ CONTAMINATION = 0.01
 def isolation_forest_anomalies(lines: DataFrame, contamination: float = CONTAMINATION, seed: int = 42) -> DataFrame:
     data = lines.select(*LINE_KEY, *[F.col(c).cast("double").alias(c) for c in FEATURES])
     trees, psi = fit_forest(data, FEATURES, seed=seed)
-    scored = checkpointed(score(data, FEATURES, trees, psi))
+    scored = checkpointed(score(spread(data), FEATURES, trees, psi))
     cut = exact_percentiles(scored, ["anomaly_score"], [1.0 - contamination])["anomaly_score"][0]
     flag = F.when(F.col("anomaly_score") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)) if cut is not None \
         else F.lit(1)
