@@ -44,6 +44,26 @@ def line_rule_violations() -> dict[str, Column]:
     }
 
 
+_RULE_SQL = [
+    ("no_nulls", " OR ".join(f"{c} IS NULL" for c in CLEAN_COLUMNS)),
+    ("quantity_positive", "quantity <= 0"),
+    ("price_positive", "unit_price <= 0"),
+    ("discount_range", "discount < 0 OR discount > 0.9"),
+    ("ship_after_order", "ship_date < order_date"),
+    ("delivery_days_match", "delivery_days <> date_diff('day', order_date, ship_date)"),
+    ("sales_formula", "sales <> round(quantity::DECIMAL(10,0) * unit_price * (1 - discount), 2)"),
+    ("profit_formula", "profit <> sales - quantity::DECIMAL(10,0) * cost_price"),
+    ("margin_formula", "CASE WHEN sales = 0 THEN profit_margin <> 0 "
+                       "ELSE abs(profit_margin - round(profit / sales, 4)) > 1e-9 END"),
+    ("returned_values", "returned NOT IN ('Yes', 'No')"),
+]
+CLEAN_TABLE_CHECKS_SQL = " UNION ALL ".join(
+    [f"SELECT '{name}' AS rule, count(*) FILTER (WHERE coalesce({cond}, false)) AS violations, count(*) AS rows "
+     f"FROM order_lines" for name, cond in _RULE_SQL]
+    + ["SELECT 'duplicate_key' AS rule, count(*) - count(DISTINCT (order_id, product_id, customer_id, order_date)) "
+       "AS violations, count(*) AS rows FROM order_lines"])
+
+
 def clean_table_checks(lines: DataFrame) -> DataFrame:
     """One row per rule: rule, violations, rows."""
     per_line = line_rule_violations()

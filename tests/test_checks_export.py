@@ -41,3 +41,10 @@ def test_segment_export_replaces_output(spark, small_dir, scratch):
     again = KM.export_customer_segments(lines, path)
     assert again.count() == first == lines.select("customer_id").distinct().count()
     assert again.columns[-1] == "cluster" and again.where(F.col("cluster").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_checks_match_sql(spark, request, folder):
+    from tests.oracle import assert_same
+    d = request.getfixturevalue(folder)
+    assert_same(Q.clean_table_checks(tables.order_lines(spark, d)), d, Q.CLEAN_TABLE_CHECKS_SQL)
