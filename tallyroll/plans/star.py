@@ -194,6 +194,11 @@ def sliced_lines(star: Star, filters: Mapping[str, Iterable] | None = None, by:
     return df
 
 
+def _ordered(df: DataFrame, by: list[str]) -> DataFrame:
+    """Sort by the grouping columns; a grand total (no columns) needs no sort."""
+    return df.orderBy(*by) if by else df
+
+
 def _core(by: list[str]) -> list[Column]:
     return [F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), M.distinct_orders().alias("_o"),
             M.distinct_customers().alias("_c")]
@@ -203,7 +208,7 @@ def core_measures(star: Star, by: Iterable[str] = ("region",), filters: Mapping
     """Total sales and profit, margin, distinct orders and customers, order value per group."""
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(*_core(by))
-    return g.orderBy(*by).select(
+    return _ordered(g, by).select(
         *by, M.dbl("_s").alias("total_sales"), M.dbl("_p").alias("total_profit"),
         M.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
         F.col("_o").cast("long").alias("total_orders"), F.col("_c").cast("long").alias("total_customers"),
@@ -226,7 +231,7 @@ def order_return_rate(star: Star, by: Iterable[str] = ("region",), filters: Mapp
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(
         F.count_distinct(F.when(M.is_returned(), F.col("order_id"))).alias("_r"), M.distinct_orders().alias("_o"))
-    return g.orderBy(*by).select(*by, F.col("_r").cast("long").alias("returned_orders"),
+    return _ordered(g, by).select(*by, F.col("_r").cast("long").alias("returned_orders"),
                                  M.fraction_or_zero(F.col("_r"), F.col("_o")).alias("return_rate"))
 
 
@@ -244,7 +249,7 @@ def repeat_customers(star: Star, by: Iterable[str] = ("region",), filters: Mappi
     per = (sliced_lines(star, filters, by).groupBy(*by, "customer_id", "order_id").agg(F.count(F.lit(1)).alias("_x"))
            .groupBy(*by, "customer_id").agg(F.count(F.lit(1)).alias("_n")))
     g = per.groupBy(*by).agg(F.count_if(F.col("_n") > 1).alias("_r"), F.count(F.lit(1)).alias("_c"))
-    return g.orderBy(*by).select(*by, F.col("_r").cast("long").alias("repeat_customers"),
+    return _ordered(g, by).select(*by, F.col("_r").cast("long").alias("repeat_customers"),
                                  M.fraction_or_zero(F.col("_r"), F.col("_c")).alias("repeat_customer_pct"))
 
 
@@ -382,7 +387,7 @@ def sales_lost_to_returns(star: Star, by: Iterable[str] = ("region",), filters:
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(
         F.sum(F.when(M.is_returned(), F.col("sales"))).alias("_l"))
-    return g.orderBy(*by).select(*by, M.dbl(F.coalesce(F.col("_l"), F.lit(0))).alias("sales_lost"))
+    return _ordered(g, by).select(*by, M.dbl(F.coalesce(F.col("_l"), F.lit(0))).alias("sales_lost"))
 
 
 SALES_LOST_TO_RETURNS_SQL = f"""
