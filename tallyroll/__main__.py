@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="extract file (clean) or folder of clean tables")
     parser.add_argument("--output", required=True, help="output folder; earlier output is replaced")
     parser.add_argument("--month-first", action="store_true", help="read slash dates month first")
+    parser.add_argument("--csv", action="store_true", help="the extract is CSV with a header row")
     parser.add_argument("--timestamp-keys", action="store_true",
                         help="deduplicate on the full order timestamp instead of the order day")
     args = parser.parse_args(argv)
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "clean":
         from tallyroll.plans.cleaning import run_cleaning_job
         result = run_cleaning_job(spark, args.input, out, day_first=not args.month_first,
-                                  grain="timestamp" if args.timestamp_keys else "day")
+                                  grain="timestamp" if args.timestamp_keys else "day",
+                                  fmt="csv" if args.csv else "parquet")
         result.audit.show(100, truncate=False)
         return
     from tallyroll.sources import tables

@@ -21,3 +21,15 @@ def test_register_sales_partitions_by_year(spark, sf_dir, scratch):
     assert years == ["order_year=2023", "order_year=2024", "order_year=2025"]
     total = spark.sql("SELECT count(*) FROM sales_view WHERE order_year = 2024").first()[0]
     assert total == tables.order_lines(spark, sf_dir).where("year(order_date) = 2024").count()
+
+
+def test_cleaning_from_csv_equals_parquet(spark, odd_dir, scratch):
+    from tallyroll.plans.cleaning import run_cleaning_job
+    from tallyroll.sources import tables
+    from tallyroll.sources.files import write_csv
+    csv_path = os.path.join(scratch, "extract-csv")
+    write_csv(tables.raw_order_lines(spark, odd_dir).coalesce(1), csv_path)
+    a = run_cleaning_job(spark, tables.table_path(odd_dir, tables.RAW_ORDER_LINES), os.path.join(scratch, "cp"))
+    main(["clean", "--csv", "--input", csv_path, "--output", os.path.join(scratch, "cc")])
+    b = spark.read.parquet(os.path.join(scratch, "cc", "order_lines")).drop("order_year")
+    assert a.clean.exceptAll(b).count() == 0 and b.exceptAll(a.clean).count() == 0
