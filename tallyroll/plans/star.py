@@ -199,7 +199,7 @@ def _ordered(df: DataFrame, by: list[str]) -> DataFrame:
     return df.orderBy(*by) if by else df
 
 
-def _core(by: list[str]) -> list[Column]:
+def _core() -> list[Column]:
     return [F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), M.distinct_orders().alias("_o"),
             M.distinct_customers().alias("_c")]
 
@@ -207,7 +207,7 @@ def _core(by: list[str]) -> list[Column]:
 def core_measures(star: Star, by: Iterable[str] = ("region",), filters: Mapping | None = None) -> DataFrame:
     """Total sales and profit, margin, distinct orders and customers, order value per group."""
     by = list(by)
-    g = sliced_lines(star, filters, by).groupBy(*by).agg(*_core(by))
+    g = sliced_lines(star, filters, by).groupBy(*by).agg(*_core())
     return _ordered(g, by).select(
         *by, M.dbl("_s").alias("total_sales"), M.dbl("_p").alias("total_profit"),
         M.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
@@ -445,7 +445,7 @@ def sales_by_dimension(star: Star, dim: str = "state", filters: Mapping | None =
     """Core measures for each value of one breakdown dimension under the slice."""
     if dim not in BREAKDOWNS:
         raise ValueError(f"dim must be one of {BREAKDOWNS}")
-    g = sliced_lines(star, filters, [dim]).groupBy(F.col(dim).cast("string").alias("value")).agg(*_core([dim]))
+    g = sliced_lines(star, filters, [dim]).groupBy(F.col(dim).cast("string").alias("value")).agg(*_core())
     return g.orderBy("value").select(
         "value", M.dbl("_s").alias("total_sales"), M.dbl("_p").alias("total_profit"),
         M.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),

@@ -4,13 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from tallyroll.functions import bands
 from tallyroll.plans import clustering as KM
 from tallyroll.plans import customer_reports as C
-from tallyroll.plans import profitability as D
 from tallyroll.plans import rankings as B
 from tallyroll.plans import sales_reports as A
 from tallyroll.plans import star as S
