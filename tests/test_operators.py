@@ -20,8 +20,19 @@ def _skewed_rows(n=3000, seed=7):
     return rows
 
 
+@pytest.fixture
+def bucketed(monkeypatch):
+    """Force the multi-bucket path even for small test inputs."""
+    import tallyroll.operators.numbering as N
+    monkeypatch.setattr(N, "SINGLE_TASK_ROWS", 0)
+
+
+@pytest.mark.parametrize("single", [False, True])
 @pytest.mark.parametrize("method", ["row_number", "rank", "dense_rank"])
-def test_global_number_matches_python(spark, method):
+def test_global_number_matches_python(spark, method, single, monkeypatch):
+    import tallyroll.operators.numbering as N
+    if not single:
+        monkeypatch.setattr(N, "SINGLE_TASK_ROWS", 0)
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id string, v int")
     got = {r["id"]: r["k"] for r in
@@ -72,7 +83,7 @@ def test_percentiles_of_empty_column(spark):
 
 
 @pytest.mark.parametrize("ascending", [True, False])
-def test_global_number_orders_nulls_like_spark(spark, ascending):
+def test_global_number_orders_nulls_like_spark(spark, ascending, bucketed):
     rnd = random.Random(0)
     rows = [(f"k{i:03d}", None if i % 7 == 0 else rnd.randint(0, 20)) for i in range(300)]
     df = spark.createDataFrame(rows, "id string, v int")
