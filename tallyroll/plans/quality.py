@@ -5,6 +5,8 @@
 * ``customer_attribute_drift``: customers whose clean lines disagree on a
   customer attribute (an imputed 'Unknown Customer' next to a real name, an
   imputed age), which is why the customer dimension needs a survivor rule.
+* ``product_price_drift``: products sold at more than one unit price on the
+  clean lines (capped or inflated prices), with the price range.
 * ``csv_round_trip``: write the extract as CSV and read it back with the
   declared schema, keeping padding, to prove the text sink and source lose
   nothing.
@@ -71,6 +73,32 @@ CUSTOMER_ATTRIBUTE_DRIFT_SQL = (
     + " OR ".join(f"count(DISTINCT {c}) > 1" for c in CUSTOMER_ATTRIBUTES) + " ORDER BY customer_id")
 
 
+def product_price_drift(lines: DataFrame) -> DataFrame:
+    """Products with more than one unit price: how many, their range, the usual one, lines.
+
+    The usual price is the most frequent one (the lowest on a tie). Lines
+    are first reduced to (product, price) counts, so a best-selling product
+    never gathers its lines in one task.
+    """
+    per_price = lines.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    g = per_price.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("prices"), F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"), F.sum("n").alias("lines"),
+        F.max_by("unit_price", F.struct("n", F.col("unit_price") * -1)).alias("usual_price"))
+    return (g.where(F.col("prices") > 1).orderBy("product_id").select(
+        "product_id", F.col("prices").cast("long"), "min_price", "max_price", "usual_price",
+        F.col("lines").cast("long")))
+
+
+PRODUCT_PRICE_DRIFT_SQL = """
+WITH p AS (SELECT product_id, unit_price, count(*) AS n FROM order_lines GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n DESC, unit_price) AS rn FROM p)
+SELECT product_id, count(*) AS prices, min(unit_price) AS min_price, max(unit_price) AS max_price,
+       max(unit_price) FILTER (WHERE rn = 1) AS usual_price, sum(n)::BIGINT AS lines
+FROM r GROUP BY product_id HAVING count(*) > 1 ORDER BY product_id
+"""
+
+
 def csv_round_trip(raw: DataFrame, path: str) -> DataFrame:
     """Write the extract to CSV (replacing ``path``) and read it back with the declared schema."""
     write_csv(raw.select(*RAW_COLUMNS), path)
@@ -85,6 +113,10 @@ def customer_attribute_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_attribute_drift(tables.order_lines(spark, folder))
 
 
+def product_price_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return product_price_drift(tables.order_lines(spark, folder))
+
+
 def csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyroll.session import scratch_path
     return csv_round_trip(tables.raw_order_lines(spark, folder), scratch_path(spark, "csv_round_trip"))

@@ -13,6 +13,7 @@ def test_profiles_match_sql(spark, request, folder):
     assert_same(Q.extract_blank_profile(tables.raw_order_lines(spark, d)), d, Q.EXTRACT_BLANK_PROFILE_SQL)
     assert_same(Q.customer_attribute_drift(tables.order_lines(spark, d)), d, Q.CUSTOMER_ATTRIBUTE_DRIFT_SQL,
                 ordered=True)
+    assert_same(Q.product_price_drift(tables.order_lines(spark, d)), d, Q.PRODUCT_PRICE_DRIFT_SQL, ordered=True)
 
 
 def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
