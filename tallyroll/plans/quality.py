@@ -54,9 +54,15 @@ EXTRACT_BLANK_PROFILE_SQL = " UNION ALL ".join(
 
 
 def customer_attribute_drift(lines: DataFrame) -> DataFrame:
-    """Customers with more than one value of any customer attribute, and how many."""
-    counts = lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    """Customers with more than one value of any customer attribute, and how many.
+
+    Lines are first reduced to distinct (customer, attributes) tuples, a
+    handful per customer, so the seven distinct counts expand that small
+    set rather than every line.
+    """
+    tuples = lines.groupBy("customer_id", *CUSTOMER_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n"))
+    counts = tuples.groupBy("customer_id").agg(
+        F.sum("_n").alias("lines"),
         *[F.count_distinct(c).alias(f"{c}_values") for c in CUSTOMER_ATTRIBUTES])
     drift = None
     for c in CUSTOMER_ATTRIBUTES:
