@@ -14,6 +14,37 @@ from tallyroll.sources.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 ORDER_COLUMNS = ["_src", "_pos"]
 
 
+class UnsafeOverwriteError(RuntimeError):
+    """The output path holds something other than an earlier completed output."""
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def guard_overwrite(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only if it is absent, empty, or a completed Spark output.
+
+    Reruns replace their own earlier output (which carries Spark's
+    ``_SUCCESS`` marker); any other non-empty folder or file is left alone
+    and the write is refused.
+    """
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return
+    if fs.isFile(p):
+        raise UnsafeOverwriteError(f"{path} is a file, not an earlier output folder")
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    if all(n.startswith(("_", ".")) for n in names):
+        # empty, or only the temporary files of an interrupted Spark write
+        return
+    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    if not fs.exists(success):
+        raise UnsafeOverwriteError(f"{path} is not an earlier completed output; refusing to replace it")
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """The extract as CSV with a header; dates stay text.
 
@@ -44,13 +75,15 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header, no index column, keeping white space; replaces ``path``."""
+    """Write with a header, no index column, keeping white space; replaces earlier output."""
+    guard_overwrite(df.sparkSession, path)
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing ``path``."""
+    """Write Parquet, replacing an earlier output at ``path``."""
+    guard_overwrite(df.sparkSession, path)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

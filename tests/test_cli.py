@@ -33,3 +33,19 @@ def test_cleaning_from_csv_equals_parquet(spark, odd_dir, scratch):
     main(["clean", "--csv", "--input", csv_path, "--output", os.path.join(scratch, "cc")])
     b = spark.read.parquet(os.path.join(scratch, "cc", "order_lines")).drop("order_year")
     assert a.clean.exceptAll(b).count() == 0 and b.exceptAll(a.clean).count() == 0
+
+
+def test_writers_refuse_foreign_folders(spark, scratch):
+    import pytest
+    from tallyroll.sources.files import UnsafeOverwriteError, write_table
+    foreign = os.path.join(scratch, "someone-elses-folder")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as f:
+        f.write("kept")
+    with pytest.raises(UnsafeOverwriteError):
+        write_table(spark.range(3), foreign)
+    assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
+    own = os.path.join(scratch, "own-output")
+    write_table(spark.range(3), own)
+    write_table(spark.range(5), own)
+    assert spark.read.parquet(own).count() == 5
