@@ -78,7 +78,7 @@ REPEAT_CUSTOMER_SPLIT_SQL = """
 WITH c AS (SELECT customer_id, CASE WHEN count(DISTINCT order_id) = 1 THEN 'One-Time' ELSE 'Repeat' END AS t
            FROM order_lines GROUP BY 1)
 SELECT t AS customer_type, count(*) AS customers,
-       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct_of_customers
+       ((count(*)) * 20000 + (sum(count(*)) OVER ())) // (2 * nullif(sum(count(*)) OVER (), 0)) / 100.0 AS pct_of_customers
 FROM c GROUP BY t ORDER BY t
 """
 
@@ -125,7 +125,7 @@ WITH c AS (SELECT customer_id, date_trunc('month', min(order_date)) AS f,
                   date_trunc('month', max(order_date)) AS l FROM order_lines GROUP BY 1)
 SELECT strftime(f, '%Y-%m') AS cohort_month, count(*) AS cohort_size,
        count(*) FILTER (WHERE l > f) AS retained_customers,
-       round(100.0 * count(*) FILTER (WHERE l > f) / count(*), 2) AS retention_pct
+       ((count(*) FILTER (WHERE l > f)) * 20000 + (count(*))) // (2 * nullif(count(*), 0)) / 100.0 AS retention_pct
 FROM c GROUP BY f ORDER BY f
 """
 

@@ -42,7 +42,7 @@ SELECT count(DISTINCT order_id) AS total_orders,
        round(sum(profit)::DOUBLE, 2) AS total_profit,
        round(100.0 * sum(profit)::DOUBLE / nullif(sum(sales)::DOUBLE, 0), 2) AS overall_profit_margin_pct,
        round(sum(sales)::DOUBLE / nullif(count(DISTINCT order_id), 0), 2) AS avg_order_value,
-       round(100.0 * count(*) FILTER (WHERE returned = 'Yes') / nullif(count(*), 0), 2) AS return_rate_pct
+       ((count(*) FILTER (WHERE returned = 'Yes')) * 20000 + (count(*))) // (2 * nullif(count(*), 0)) / 100.0 AS return_rate_pct
 FROM order_lines
 """
 
@@ -163,7 +163,7 @@ def payment_distribution(lines: DataFrame) -> DataFrame:
 
 PAYMENT_DISTRIBUTION_SQL = """
 SELECT payment_method, count(*) AS transactions, round(sum(sales)::DOUBLE, 2) AS total_sales,
-       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct_of_transactions
+       ((count(*)) * 20000 + (sum(count(*)) OVER ())) // (2 * nullif(sum(count(*)) OVER (), 0)) / 100.0 AS pct_of_transactions
 FROM order_lines GROUP BY payment_method ORDER BY transactions DESC
 """
 
@@ -182,7 +182,7 @@ def shipping_performance(lines: DataFrame) -> DataFrame:
 SHIPPING_PERFORMANCE_SQL = """
 SELECT shipping_mode, count(*) AS shipments,
        round(sum(delivery_days::DECIMAL(38,8))::DOUBLE / count(delivery_days), 2) AS avg_delivery_days,
-       round(100.0 * count(*) FILTER (WHERE returned = 'Yes') / count(*), 2) AS return_rate_pct
+       ((count(*) FILTER (WHERE returned = 'Yes')) * 20000 + (count(*))) // (2 * nullif(count(*), 0)) / 100.0 AS return_rate_pct
 FROM order_lines GROUP BY shipping_mode ORDER BY avg_delivery_days
 """
 
@@ -203,7 +203,7 @@ def returns_by_category(lines: DataFrame) -> DataFrame:
 RETURNS_BY_CATEGORY_SQL = """
 SELECT category, count(*) AS total_orders,
        count(*) FILTER (WHERE returned = 'Yes') AS returned_orders,
-       round(100.0 * count(*) FILTER (WHERE returned = 'Yes') / count(*), 2) AS return_rate_pct,
+       ((count(*) FILTER (WHERE returned = 'Yes')) * 20000 + (count(*))) // (2 * nullif(count(*), 0)) / 100.0 AS return_rate_pct,
        coalesce(round(sum(sales) FILTER (WHERE returned = 'Yes')::DOUBLE, 2), 0.0) AS sales_lost_to_returns
 FROM order_lines GROUP BY category ORDER BY return_rate_pct DESC
 """
