@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions import calendar as cal
-from tallyroll.functions import measures as M
+from tallyroll.functions import measures
 from tallyroll.operators.materialize import checkpointed
 from tallyroll.operators.quantiles import value_at_position
 from tallyroll.sources import tables
@@ -45,9 +45,9 @@ def customer_lifetime_value(lines: DataFrame, n: int = 20) -> DataFrame:
     g = customer_summary(lines, ("customer_name",))
     return (g.orderBy(F.desc("profit"), "customer_id", "customer_name").limit(n).select(
         "customer_id", "customer_name", F.col("orders").cast("long").alias("total_orders"),
-        M.dbl("revenue").alias("total_revenue"), M.dbl("profit").alias("total_profit"),
+        measures.dbl("revenue").alias("total_revenue"), measures.dbl("profit").alias("total_profit"),
         F.col("first_order"), F.col("last_order"),
-        M.half_away(M.ratio(F.col("profit"), F.col("orders"))).alias("avg_profit_per_order"),
+        measures.half_away(measures.ratio(F.col("profit"), F.col("orders"))).alias("avg_profit_per_order"),
         F.datediff("last_order", "first_order").cast("int").alias("customer_tenure_days")))
 
 
@@ -71,7 +71,7 @@ def repeat_customer_split(lines: DataFrame) -> DataFrame:
     g = per.groupBy("customer_type").agg(F.count(F.lit(1)).alias("c"))
     return g.withColumn("t", F.sum("c").over(Window.partitionBy())).orderBy("customer_type").select(
         "customer_type", F.col("c").cast("long").alias("customers"),
-        M.half_away(M.percent(F.col("c"), F.col("t"))).alias("pct_of_customers"))
+        measures.half_away(measures.percent(F.col("c"), F.col("t"))).alias("pct_of_customers"))
 
 
 REPEAT_CUSTOMER_SPLIT_SQL = """
@@ -88,8 +88,8 @@ def repeat_revenue_split(lines: DataFrame) -> DataFrame:
     per = customer_summary(lines).select(_customer_type().alias("customer_type"), "revenue")
     g = per.groupBy("customer_type").agg(F.sum("revenue").alias("r"))
     return g.withColumn("t", F.sum("r").over(Window.partitionBy())).orderBy("customer_type").select(
-        "customer_type", M.money(F.col("r")).alias("total_revenue"),
-        M.half_away(M.percent(F.col("r"), F.col("t"))).alias("pct_of_revenue"))
+        "customer_type", measures.money(F.col("r")).alias("total_revenue"),
+        measures.half_away(measures.percent(F.col("r"), F.col("t"))).alias("pct_of_revenue"))
 
 
 REPEAT_REVENUE_SPLIT_SQL = """
@@ -117,7 +117,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         cal.year_month_label(F.col("first_m")).alias("cohort_month"),
         F.col("size").cast("long").alias("cohort_size"),
         F.col("kept").cast("long").alias("retained_customers"),
-        M.half_away(M.percent(F.col("kept"), F.col("size"))).alias("retention_pct"))
+        measures.half_away(measures.percent(F.col("kept"), F.col("size"))).alias("retention_pct"))
 
 
 COHORT_RETENTION_SQL = """
@@ -144,7 +144,7 @@ def rfm_base(lines: DataFrame, n: int = 20) -> DataFrame:
         F.greatest(F.datediff(_last_order_date(lines), F.col("last_order")), F.lit(0))
         .cast("int").alias("recency_days"),
         F.col("orders").cast("long").alias("frequency"),
-        M.money(F.col("revenue")).alias("monetary")).orderBy(F.desc("monetary"), "customer_id")
+        measures.money(F.col("revenue")).alias("monetary")).orderBy(F.desc("monetary"), "customer_id")
 
 
 RFM_BASE_SQL = """
@@ -177,7 +177,7 @@ def champion_customers(lines: DataFrame, max_recency: int = 60) -> DataFrame:
     keep = F.col("revenue") >= F.lit(threshold) if threshold is not None else F.lit(False)
     return (out.where(keep & (F.col("recency_days") <= max_recency))
             .orderBy(F.desc("revenue"), "customer_id")
-            .select("customer_id", "recency_days", "frequency", M.dbl("revenue").alias("monetary")))
+            .select("customer_id", "recency_days", "frequency", measures.dbl("revenue").alias("monetary")))
 
 
 CHAMPION_CUSTOMERS_SQL = """
@@ -198,7 +198,7 @@ def segment_category_affinity(lines: DataFrame) -> DataFrame:
     g = lines.groupBy("customer_segment", "category").agg(F.sum("sales").alias("s"))
     rank = F.rank().over(Window.partitionBy("customer_segment").orderBy(F.desc("s")))
     return g.withColumn("rnk", rank.cast("int")).orderBy("customer_segment", "rnk", "category").select(
-        "customer_segment", "category", M.money(F.col("s")).alias("total_sales"), "rnk")
+        "customer_segment", "category", measures.money(F.col("s")).alias("total_sales"), "rnk")
 
 
 SEGMENT_CATEGORY_AFFINITY_SQL = """
@@ -223,7 +223,7 @@ def new_vs_returning_sales(lines: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("is_new"), F.col("s")).otherwise(zero)).alias("r"))
     return g.orderBy("m").select(
         cal.year_month_label(F.col("m")).alias("order_month"),
-        M.dbl("n").alias("new_customer_sales"), M.dbl("r").alias("returning_customer_sales"))
+        measures.dbl("n").alias("new_customer_sales"), measures.dbl("r").alias("returning_customer_sales"))
 
 
 NEW_VS_RETURNING_SALES_SQL = """

@@ -13,36 +13,36 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyroll.plans import customer_reports as C
-from tallyroll.plans import profitability as D
-from tallyroll.plans import rankings as B
-from tallyroll.plans import sales_reports as A
+from tallyroll.plans import customer_reports
+from tallyroll.plans import profitability
+from tallyroll.plans import rankings
+from tallyroll.plans import sales_reports
 from tallyroll.sources import tables
 from tallyroll.sources.files import write_table
 
 # The forty reports in their published order: aggregations, rankings,
 # lifetime value and cohorts, profitability.
 REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
-    ("overall_kpis", A.overall_kpis), ("monthly_trend", A.monthly_trend), ("yoy_growth", A.yoy_growth),
-    ("region_performance", A.region_performance), ("top_states", A.top_states),
-    ("subcategory_performance", A.subcategory_performance), ("payment_distribution", A.payment_distribution),
-    ("shipping_performance", A.shipping_performance), ("returns_by_category", A.returns_by_category),
-    ("seasonal_sales", A.seasonal_sales), ("segment_performance", A.segment_performance),
-    ("gender_pattern", A.gender_pattern), ("age_band_sales", A.age_band_sales),
-    ("top_products", B.top_products), ("bottom_products", B.bottom_products),
-    ("top_products_per_category", B.top_products_per_category), ("top_customers", B.top_customers),
-    ("running_monthly_sales", B.running_monthly_sales), ("category_share", B.category_share),
-    ("region_margin_rank", B.region_margin_rank), ("customer_first_last", B.customer_first_last),
-    ("region_mom_change", B.region_mom_change), ("revenue_quartiles", B.revenue_quartiles),
-    ("customer_lifetime_value", C.customer_lifetime_value), ("repeat_customer_split", C.repeat_customer_split),
-    ("repeat_revenue_split", C.repeat_revenue_split), ("cohort_retention", C.cohort_retention),
-    ("rfm_base", C.rfm_base), ("champion_customers", C.champion_customers),
-    ("segment_category_affinity", C.segment_category_affinity),
-    ("category_margin_rank", D.category_margin_rank), ("loss_making_products", D.loss_making_products),
-    ("discount_impact", D.discount_impact), ("region_category_profit", D.region_category_profit),
-    ("region_scorecard", D.region_scorecard), ("brand_leaderboard", D.brand_leaderboard),
-    ("delivery_return_rate", D.delivery_return_rate), ("quarterly_trend", D.quarterly_trend),
-    ("weekday_pattern", D.weekday_pattern), ("new_vs_returning_sales", C.new_vs_returning_sales),
+    ("overall_kpis", sales_reports.overall_kpis), ("monthly_trend", sales_reports.monthly_trend), ("yoy_growth", sales_reports.yoy_growth),
+    ("region_performance", sales_reports.region_performance), ("top_states", sales_reports.top_states),
+    ("subcategory_performance", sales_reports.subcategory_performance), ("payment_distribution", sales_reports.payment_distribution),
+    ("shipping_performance", sales_reports.shipping_performance), ("returns_by_category", sales_reports.returns_by_category),
+    ("seasonal_sales", sales_reports.seasonal_sales), ("segment_performance", sales_reports.segment_performance),
+    ("gender_pattern", sales_reports.gender_pattern), ("age_band_sales", sales_reports.age_band_sales),
+    ("top_products", rankings.top_products), ("bottom_products", rankings.bottom_products),
+    ("top_products_per_category", rankings.top_products_per_category), ("top_customers", rankings.top_customers),
+    ("running_monthly_sales", rankings.running_monthly_sales), ("category_share", rankings.category_share),
+    ("region_margin_rank", rankings.region_margin_rank), ("customer_first_last", rankings.customer_first_last),
+    ("region_mom_change", rankings.region_mom_change), ("revenue_quartiles", rankings.revenue_quartiles),
+    ("customer_lifetime_value", customer_reports.customer_lifetime_value), ("repeat_customer_split", customer_reports.repeat_customer_split),
+    ("repeat_revenue_split", customer_reports.repeat_revenue_split), ("cohort_retention", customer_reports.cohort_retention),
+    ("rfm_base", customer_reports.rfm_base), ("champion_customers", customer_reports.champion_customers),
+    ("segment_category_affinity", customer_reports.segment_category_affinity),
+    ("category_margin_rank", profitability.category_margin_rank), ("loss_making_products", profitability.loss_making_products),
+    ("discount_impact", profitability.discount_impact), ("region_category_profit", profitability.region_category_profit),
+    ("region_scorecard", profitability.region_scorecard), ("brand_leaderboard", profitability.brand_leaderboard),
+    ("delivery_return_rate", profitability.delivery_return_rate), ("quarterly_trend", profitability.quarterly_trend),
+    ("weekday_pattern", profitability.weekday_pattern), ("new_vs_returning_sales", customer_reports.new_vs_returning_sales),
 ]
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType()),

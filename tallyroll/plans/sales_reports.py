@@ -16,23 +16,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions import bands, calendar as cal
-from tallyroll.functions import measures as M
+from tallyroll.functions import measures
 from tallyroll.sources import tables
 
 
 def overall_kpis(lines: DataFrame) -> DataFrame:
     """One row of headline KPIs; the return rate is per line, order value per order."""
-    a = lines.agg(M.distinct_orders().alias("orders"), M.distinct_customers().alias("customers"),
+    a = lines.agg(measures.distinct_orders().alias("orders"), measures.distinct_customers().alias("customers"),
                   F.sum("sales").alias("s"), F.sum("profit").alias("p"),
-                  M.returned_lines().alias("r"), M.line_count().alias("n"))
+                  measures.returned_lines().alias("r"), measures.line_count().alias("n"))
     return a.select(
         F.col("orders").cast("long").alias("total_orders"),
         F.col("customers").cast("long").alias("total_customers"),
-        M.money(F.col("s")).alias("total_sales"),
-        M.money(F.col("p")).alias("total_profit"),
-        M.half_away(M.margin_pct(F.col("p"), F.col("s"))).alias("overall_profit_margin_pct"),
-        M.half_away(M.order_value(F.col("s"), F.col("orders"))).alias("avg_order_value"),
-        M.half_away(M.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
+        measures.money(F.col("s")).alias("total_sales"),
+        measures.money(F.col("p")).alias("total_profit"),
+        measures.half_away(measures.margin_pct(F.col("p"), F.col("s"))).alias("overall_profit_margin_pct"),
+        measures.half_away(measures.order_value(F.col("s"), F.col("orders"))).alias("avg_order_value"),
+        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
 
 
 OVERALL_KPIS_SQL = """
@@ -50,11 +50,11 @@ FROM order_lines
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Sales, profit and distinct orders per calendar month, ascending."""
     g = lines.groupBy(cal.month_start().alias("m")).agg(
-        F.sum("sales").alias("s"), F.sum("profit").alias("p"), M.distinct_orders().alias("o"))
+        F.sum("sales").alias("s"), F.sum("profit").alias("p"), measures.distinct_orders().alias("o"))
     return g.orderBy("m").select(
         cal.year_month_label(F.col("m")).alias("order_month"),
-        M.money(F.col("s")).alias("monthly_sales"),
-        M.money(F.col("p")).alias("monthly_profit"),
+        measures.money(F.col("s")).alias("monthly_sales"),
+        measures.money(F.col("p")).alias("monthly_profit"),
         F.col("o").cast("long").alias("orders"))
 
 
@@ -77,9 +77,9 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
     prior = F.lag("s").over(Window.orderBy("y"))
     return (g.withColumn("prior", prior).orderBy("y").select(
         cal.year_label(F.col("y")).alias("yr"),
-        M.dbl("s").alias("yearly_sales"),
-        M.dbl("prior").alias("prior_year_sales"),
-        M.half_away(M.percent(F.col("s") - F.col("prior"), F.col("prior"))).alias("yoy_growth_pct")))
+        measures.dbl("s").alias("yearly_sales"),
+        measures.dbl("prior").alias("prior_year_sales"),
+        measures.half_away(measures.percent(F.col("s") - F.col("prior"), F.col("prior"))).alias("yoy_growth_pct")))
 
 
 YOY_GROWTH_SQL = """
@@ -94,12 +94,12 @@ FROM y ORDER BY yr
 def region_performance(lines: DataFrame) -> DataFrame:
     """Orders, sales, profit and the mean of line margins per region."""
     g = lines.groupBy("region").agg(
-        M.distinct_orders().alias("o"), F.sum("sales").alias("s"), F.sum("profit").alias("p"),
-        M.mean_line_margin_pct().alias("mm"))
+        measures.distinct_orders().alias("o"), F.sum("sales").alias("s"), F.sum("profit").alias("p"),
+        measures.mean_line_margin_pct().alias("mm"))
     return g.orderBy(F.desc("s"), "region").select(
         "region", F.col("o").cast("long").alias("orders"),
-        M.money(F.col("s")).alias("total_sales"), M.money(F.col("p")).alias("total_profit"),
-        M.half_away(F.col("mm")).alias("avg_margin_pct"))
+        measures.money(F.col("s")).alias("total_sales"), measures.money(F.col("p")).alias("total_profit"),
+        measures.half_away(F.col("mm")).alias("avg_margin_pct"))
 
 
 REGION_PERFORMANCE_SQL = """
@@ -115,8 +115,8 @@ def top_states(lines: DataFrame, n: int = 15) -> DataFrame:
     """The n states with the highest sales, with region and profit."""
     g = lines.groupBy("state", "region").agg(F.sum("sales").alias("s"), F.sum("profit").alias("p"))
     return g.orderBy(F.desc("s"), "state", "region").limit(n).select(
-        "state", "region", M.money(F.col("s")).alias("total_sales"),
-        M.money(F.col("p")).alias("total_profit"))
+        "state", "region", measures.money(F.col("s")).alias("total_sales"),
+        measures.money(F.col("p")).alias("total_profit"))
 
 
 TOP_STATES_SQL = """
@@ -130,11 +130,11 @@ ORDER BY sum(sales) DESC, state, region LIMIT 15
 def subcategory_performance(lines: DataFrame) -> DataFrame:
     """Sales, profit, margin (ratio of sums) and line count per sub-category."""
     g = lines.groupBy("category", "sub_category").agg(
-        F.sum("sales").alias("s"), F.sum("profit").alias("p"), M.line_count().alias("n"))
+        F.sum("sales").alias("s"), F.sum("profit").alias("p"), measures.line_count().alias("n"))
     return g.orderBy(F.desc("s"), "category", "sub_category").select(
-        "category", "sub_category", M.money(F.col("s")).alias("total_sales"),
-        M.money(F.col("p")).alias("total_profit"),
-        M.half_away(M.margin_pct(F.col("p"), F.col("s"))).alias("margin_pct"),
+        "category", "sub_category", measures.money(F.col("s")).alias("total_sales"),
+        measures.money(F.col("p")).alias("total_profit"),
+        measures.half_away(measures.margin_pct(F.col("p"), F.col("s"))).alias("margin_pct"),
         F.col("n").cast("long").alias("line_items"))
 
 
@@ -153,12 +153,12 @@ def payment_distribution(lines: DataFrame) -> DataFrame:
     The grand total is a window over the handful of grouped rows, so the
     lines are scanned once.
     """
-    g = lines.groupBy("payment_method").agg(M.line_count().alias("n"), F.sum("sales").alias("s"))
+    g = lines.groupBy("payment_method").agg(measures.line_count().alias("n"), F.sum("sales").alias("s"))
     all_lines = F.sum("n").over(Window.partitionBy())
     return g.withColumn("t", all_lines).orderBy(F.desc("n"), "payment_method").select(
         "payment_method", F.col("n").cast("long").alias("transactions"),
-        M.money(F.col("s")).alias("total_sales"),
-        M.half_away(M.percent(F.col("n"), F.col("t"))).alias("pct_of_transactions"))
+        measures.money(F.col("s")).alias("total_sales"),
+        measures.half_away(measures.percent(F.col("n"), F.col("t"))).alias("pct_of_transactions"))
 
 
 PAYMENT_DISTRIBUTION_SQL = """
@@ -171,12 +171,12 @@ FROM order_lines GROUP BY payment_method ORDER BY transactions DESC
 def shipping_performance(lines: DataFrame) -> DataFrame:
     """Shipments, mean delivery days and line return rate per shipping mode."""
     g = lines.groupBy("shipping_mode").agg(
-        M.line_count().alias("n"), M.exact_mean("delivery_days").alias("d"),
-        M.returned_lines().alias("r"))
+        measures.line_count().alias("n"), measures.exact_mean("delivery_days").alias("d"),
+        measures.returned_lines().alias("r"))
     return g.orderBy("d", "shipping_mode").select(
         "shipping_mode", F.col("n").cast("long").alias("shipments"),
-        M.half_away(F.col("d")).alias("avg_delivery_days"),
-        M.half_away(M.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
+        measures.half_away(F.col("d")).alias("avg_delivery_days"),
+        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
 
 
 SHIPPING_PERFORMANCE_SQL = """
@@ -190,13 +190,13 @@ FROM order_lines GROUP BY shipping_mode ORDER BY avg_delivery_days
 def returns_by_category(lines: DataFrame) -> DataFrame:
     """Lines, returned lines, their rate and sales lost to returns per category."""
     g = lines.groupBy("category").agg(
-        M.line_count().alias("n"), M.returned_lines().alias("r"),
-        F.sum(F.when(M.is_returned(), F.col("sales"))).alias("lost"))
+        measures.line_count().alias("n"), measures.returned_lines().alias("r"),
+        F.sum(F.when(measures.is_returned(), F.col("sales"))).alias("lost"))
     return g.select(
         "category", F.col("n").cast("long").alias("total_orders"),
         F.col("r").cast("long").alias("returned_orders"),
-        M.half_away(M.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"),
-        F.coalesce(M.money(F.col("lost")), F.lit(0.0)).alias("sales_lost_to_returns"),
+        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"),
+        F.coalesce(measures.money(F.col("lost")), F.lit(0.0)).alias("sales_lost_to_returns"),
     ).orderBy(F.desc("return_rate_pct"), "category")
 
 
@@ -215,7 +215,7 @@ def seasonal_sales(lines: DataFrame) -> DataFrame:
     return g.orderBy("m").select(
         F.lpad(F.col("m").cast("string"), 2, "0").alias("month_num"),
         cal.month_abbrev(F.make_date(F.lit(2000), F.col("m"), F.lit(1))).alias("month_name"),
-        M.money(F.col("s")).alias("total_sales"))
+        measures.money(F.col("s")).alias("total_sales"))
 
 
 SEASONAL_SALES_SQL = """
@@ -228,11 +228,11 @@ FROM order_lines GROUP BY 1, 2 ORDER BY 1
 def segment_performance(lines: DataFrame) -> DataFrame:
     """Customers, sales and mean line value (not sales per order) per segment."""
     g = lines.groupBy("customer_segment").agg(
-        M.distinct_customers().alias("c"), F.sum("sales").alias("s"),
-        M.mean_line_value().alias("v"))
+        measures.distinct_customers().alias("c"), F.sum("sales").alias("s"),
+        measures.mean_line_value().alias("v"))
     return g.orderBy(F.desc("s"), "customer_segment").select(
         "customer_segment", F.col("c").cast("long").alias("customers"),
-        M.money(F.col("s")).alias("total_sales"), M.half_away(F.col("v")).alias("avg_order_value"))
+        measures.money(F.col("s")).alias("total_sales"), measures.half_away(F.col("v")).alias("avg_order_value"))
 
 
 SEGMENT_PERFORMANCE_SQL = """
@@ -246,10 +246,10 @@ FROM order_lines GROUP BY customer_segment ORDER BY sum(sales) DESC
 def gender_pattern(lines: DataFrame) -> DataFrame:
     """Lines, sales and mean line value per gender."""
     g = lines.groupBy("gender").agg(
-        M.line_count().alias("n"), F.sum("sales").alias("s"), M.mean_line_value().alias("v"))
+        measures.line_count().alias("n"), F.sum("sales").alias("s"), measures.mean_line_value().alias("v"))
     return g.orderBy("gender").select(
         "gender", F.col("n").cast("long").alias("transactions"),
-        M.money(F.col("s")).alias("total_sales"), M.half_away(F.col("v")).alias("avg_basket_value"))
+        measures.money(F.col("s")).alias("total_sales"), measures.half_away(F.col("v")).alias("avg_basket_value"))
 
 
 GENDER_PATTERN_SQL = """
@@ -262,10 +262,10 @@ FROM order_lines GROUP BY gender
 def age_band_sales(lines: DataFrame) -> DataFrame:
     """Distinct customers and sales per report age band of each line's age."""
     g = lines.groupBy(bands.age_report_band().alias("age_band")).agg(
-        M.distinct_customers().alias("c"), F.sum("sales").alias("s"))
+        measures.distinct_customers().alias("c"), F.sum("sales").alias("s"))
     return g.orderBy("age_band").select(
         "age_band", F.col("c").cast("long").alias("customers"),
-        M.money(F.col("s")).alias("total_sales"))
+        measures.money(F.col("s")).alias("total_sales"))
 
 
 AGE_BAND_SALES_SQL = """

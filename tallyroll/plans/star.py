@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions import bands
 from tallyroll.functions import calendar as cal
-from tallyroll.functions import measures as M
+from tallyroll.functions import measures
 from tallyroll.operators.materialize import checkpointed
 from tallyroll.operators.numbering import asc, desc, global_number
 from tallyroll.plans.timeseries import date_spine
@@ -200,8 +200,8 @@ def _ordered(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _core() -> list[Column]:
-    return [F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), M.distinct_orders().alias("_o"),
-            M.distinct_customers().alias("_c")]
+    return [F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), measures.distinct_orders().alias("_o"),
+            measures.distinct_customers().alias("_c")]
 
 
 def core_measures(star: Star, by: Iterable[str] = ("region",), filters: Mapping | None = None) -> DataFrame:
@@ -209,10 +209,10 @@ def core_measures(star: Star, by: Iterable[str] = ("region",), filters: Mapping
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(*_core())
     return _ordered(g, by).select(
-        *by, M.dbl("_s").alias("total_sales"), M.dbl("_p").alias("total_profit"),
-        M.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
+        *by, measures.dbl("_s").alias("total_sales"), measures.dbl("_p").alias("total_profit"),
+        measures.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
         F.col("_o").cast("long").alias("total_orders"), F.col("_c").cast("long").alias("total_customers"),
-        M.fraction_or_zero(F.col("_s"), F.col("_o")).alias("avg_order_value"))
+        measures.fraction_or_zero(F.col("_s"), F.col("_o")).alias("avg_order_value"))
 
 
 _CUSTOMER_REGION = "(" + DIM_CUSTOMER_SQL + ")"
@@ -230,9 +230,9 @@ def order_return_rate(star: Star, by: Iterable[str] = ("region",), filters: Mapp
     """Distinct orders with a returned line, and their share of distinct orders."""
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(
-        F.count_distinct(F.when(M.is_returned(), F.col("order_id"))).alias("_r"), M.distinct_orders().alias("_o"))
+        F.count_distinct(F.when(measures.is_returned(), F.col("order_id"))).alias("_r"), measures.distinct_orders().alias("_o"))
     return _ordered(g, by).select(*by, F.col("_r").cast("long").alias("returned_orders"),
-                                 M.fraction_or_zero(F.col("_r"), F.col("_o")).alias("return_rate"))
+                                 measures.fraction_or_zero(F.col("_r"), F.col("_o")).alias("return_rate"))
 
 
 ORDER_RETURN_RATE_SQL = f"""
@@ -250,7 +250,7 @@ def repeat_customers(star: Star, by: Iterable[str] = ("region",), filters: Mappi
            .groupBy(*by, "customer_id").agg(F.count(F.lit(1)).alias("_n")))
     g = per.groupBy(*by).agg(F.count_if(F.col("_n") > 1).alias("_r"), F.count(F.lit(1)).alias("_c"))
     return _ordered(g, by).select(*by, F.col("_r").cast("long").alias("repeat_customers"),
-                                 M.fraction_or_zero(F.col("_r"), F.col("_c")).alias("repeat_customer_pct"))
+                                 measures.fraction_or_zero(F.col("_r"), F.col("_c")).alias("repeat_customer_pct"))
 
 
 REPEAT_CUSTOMERS_IN_SLICE_SQL = f"""
@@ -287,8 +287,8 @@ def sales_yoy(star: Star, grain: str = "month", by: Iterable[str] = (), filters:
     j = _date_filter_after(p.join(prior, [*by, "_p"], "left"), "_p", filters)
     prior_sales = F.coalesce(F.col("_prior"), F.lit(0))
     return j.orderBy(*by, "_p").select(
-        *by, label(F.col("_p")).alias("period"), M.dbl("_s").alias("sales"), M.dbl(prior_sales).alias("prior_sales"),
-        M.fraction_or_zero(F.col("_s") - prior_sales, prior_sales).alias("sales_yoy"))
+        *by, label(F.col("_p")).alias("period"), measures.dbl("_s").alias("sales"), measures.dbl(prior_sales).alias("prior_sales"),
+        measures.fraction_or_zero(F.col("_s") - prior_sales, prior_sales).alias("sales_yoy"))
 
 
 SALES_YOY_SQL = """
@@ -317,7 +317,7 @@ def sales_mtd(star: Star, filters: Mapping | None = None) -> DataFrame:
              .groupBy(F.col("order_date").alias("date")).agg(F.sum("sales").alias("_s")))
     days = star.dates.select("date").join(daily, "date", "left")
     w = Window.partitionBy(F.trunc("date", "month")).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    out = days.select("date", M.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_mtd"))
+    out = days.select("date", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_mtd"))
     return _date_filter_after(out, "date", filters).orderBy("date")
 
 
@@ -338,7 +338,7 @@ def sales_rolling_3m(star: Star, filters: Mapping | None = None) -> DataFrame:
     months = star.dates.select(F.trunc("date", "month").alias("_m")).distinct()
     j = months.join(monthly, "_m", "left").withColumn("_i", F.year("_m") * 12 + F.month("_m"))
     w = Window.orderBy("_i").rangeBetween(-2, 0)
-    out = j.select("_m", M.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_rolling_3m"))
+    out = j.select("_m", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_rolling_3m"))
     out = _date_filter_after(out, "_m", filters)
     return out.orderBy("_m").select(cal.year_month_label(F.col("_m")).alias("year_month"), "sales_rolling_3m")
 
@@ -369,7 +369,7 @@ def rank_products(star: Star, filters: Mapping | None = None) -> DataFrame:
     if names is not None:
         ranked = ranked.where(F.col("product_name").isin(list(names)))
     return ranked.orderBy("_rank", "product_name").select(
-        "product_name", M.dbl("_s").alias("total_sales"), F.col("_rank").cast("int").alias("sales_rank"))
+        "product_name", measures.dbl("_s").alias("total_sales"), F.col("_rank").cast("int").alias("sales_rank"))
 
 
 PRODUCT_SALES_RANK_SQL = """
@@ -386,8 +386,8 @@ def sales_lost_to_returns(star: Star, by: Iterable[str] = ("region",), filters:
     """Sales on returned lines per group; 0 for a group without returns."""
     by = list(by)
     g = sliced_lines(star, filters, by).groupBy(*by).agg(
-        F.sum(F.when(M.is_returned(), F.col("sales"))).alias("_l"))
-    return _ordered(g, by).select(*by, M.dbl(F.coalesce(F.col("_l"), F.lit(0))).alias("sales_lost"))
+        F.sum(F.when(measures.is_returned(), F.col("sales"))).alias("_l"))
+    return _ordered(g, by).select(*by, measures.dbl(F.coalesce(F.col("_l"), F.lit(0))).alias("sales_lost"))
 
 
 SALES_LOST_TO_RETURNS_SQL = f"""
@@ -403,7 +403,7 @@ def category_drilldown(star: Star, filters: Mapping | None = None) -> DataFrame:
         F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "sub_category").when(F.col("_g") == 1, "category").otherwise("total")
     return g.orderBy(F.desc("_g"), "category", "sub_category").select(
-        level.alias("level"), "category", "sub_category", M.dbl("_s").alias("sales"), M.dbl("_p").alias("profit"))
+        level.alias("level"), "category", "sub_category", measures.dbl("_s").alias("sales"), measures.dbl("_p").alias("profit"))
 
 
 CATEGORY_DRILLDOWN_SQL = """
@@ -421,9 +421,9 @@ def bottom_products_by_orders(star: Star, n: int = 10, min_orders: int = 5,
                               filters: Mapping | None = None) -> DataFrame:
     """Worst-selling product names among names with at least ``min_orders`` distinct orders."""
     g = sliced_lines(star, filters, ["product_name"]).groupBy("product_name").agg(
-        M.distinct_orders().alias("_o"), F.sum("sales").alias("_s"))
+        measures.distinct_orders().alias("_o"), F.sum("sales").alias("_s"))
     return (g.where(F.col("_o") >= min_orders).orderBy("_s", "product_name").limit(n)
-            .select("product_name", F.col("_o").cast("long").alias("total_orders"), M.dbl("_s").alias("total_sales")))
+            .select("product_name", F.col("_o").cast("long").alias("total_orders"), measures.dbl("_s").alias("total_sales")))
 
 
 BOTTOM_PRODUCTS_BY_ORDERS_SQL = """
@@ -447,8 +447,8 @@ def sales_by_dimension(star: Star, dim: str = "state", filters: Mapping | None =
         raise ValueError(f"dim must be one of {BREAKDOWNS}")
     g = sliced_lines(star, filters, [dim]).groupBy(F.col(dim).cast("string").alias("value")).agg(*_core())
     return g.orderBy("value").select(
-        "value", M.dbl("_s").alias("total_sales"), M.dbl("_p").alias("total_profit"),
-        M.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
+        "value", measures.dbl("_s").alias("total_sales"), measures.dbl("_p").alias("total_profit"),
+        measures.fraction_or_zero(F.col("_p"), F.col("_s")).alias("profit_margin"),
         F.col("_o").cast("long").alias("total_orders"), F.col("_c").cast("long").alias("total_customers"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyroll.functions import calendar as cal
-from tallyroll.functions import measures as M
+from tallyroll.functions import measures
 from tallyroll.sources.schemas import CLEAN_SCHEMA
 from tallyroll.streaming.versioned import compacted_before, read_latest_before, write_version
 
@@ -64,5 +64,5 @@ def read_monthly_trend(spark: SparkSession, state_path: str) -> DataFrame:
     """The current trend, rounded like the batch monthly trend report."""
     totals = read_latest_before(spark, f"{state_path}/totals", 2 ** 62, TOTALS_SCHEMA)
     return totals.orderBy("month").select(
-        cal.year_month_label(F.col("month")).alias("order_month"), M.money(F.col("sales")).alias("monthly_sales"),
-        M.money(F.col("profit")).alias("monthly_profit"), F.col("orders").alias("orders"))
+        cal.year_month_label(F.col("month")).alias("order_month"), measures.money(F.col("sales")).alias("monthly_sales"),
+        measures.money(F.col("profit")).alias("monthly_profit"), F.col("orders").alias("orders"))

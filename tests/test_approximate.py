@@ -1,13 +1,13 @@
 import numpy as np
 
-from tallyroll.plans import approximate as X
+from tallyroll.plans import approximate
 from tallyroll.sources import tables
 from tests.oracle import duck
 
 
 def test_price_fences_within_rank_error(spark, data_root):
     d = f"{data_root}/sf0.1"
-    got = X.approx_price_fences(tables.raw_order_lines(spark, d)).first()
+    got = approximate.approx_price_fences(tables.raw_order_lines(spark, d)).first()
     _, rows = duck(d, "SELECT unit_price FROM raw_order_lines WHERE quantity > 0 AND unit_price > 0")
     v = np.array([r[0] for r in rows])
     assert got["rows"] == len(v)
@@ -17,7 +17,7 @@ def test_price_fences_within_rank_error(spark, data_root):
 
 
 def test_monthly_distinct_counts_close(spark, sf_dir):
-    got = {r["order_month"]: r for r in X.approx_monthly_distinct_counts(tables.order_lines(spark, sf_dir)).collect()}
+    got = {r["order_month"]: r for r in approximate.approx_monthly_distinct_counts(tables.order_lines(spark, sf_dir)).collect()}
     _, rows = duck(sf_dir, "SELECT strftime(order_date, '%Y-%m'), count(DISTINCT order_id), "
                            "count(DISTINCT customer_id), count(*) FROM order_lines GROUP BY 1")
     assert len(got) == len(rows)

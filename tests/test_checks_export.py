@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.plans import checks as Q
-from tallyroll.plans import clustering as KM
+from tallyroll.plans import checks as table_checks
+from tallyroll.plans import clustering
 from tallyroll.sources import tables
 
 
@@ -23,22 +23,22 @@ def test_rule_counts_on_broken_lines(spark, sf_dir):
     n0 = lines.where(F.col("order_id") == ids[0]).count()
     n1 = lines.where(F.col("order_id") == ids[1]).count()
     n2 = lines.where(F.col("order_id") == ids[2]).count()
-    got = {r["rule"]: r["violations"] for r in Q.clean_table_checks(broken).collect()}
-    assert set(got) == set(Q.RULES)
+    got = {r["rule"]: r["violations"] for r in table_checks.clean_table_checks(broken).collect()}
+    assert set(got) == set(table_checks.RULES)
     assert got["quantity_positive"] == n0 and got["returned_values"] == n2
     assert got["duplicate_key"] == 2
     assert got["sales_formula"] >= n1 and got["profit_formula"] >= n1
     assert got["no_nulls"] == 0 and got["price_positive"] == 0
-    with pytest.raises(Q.CleanTableError):
-        Q.assert_clean_table(broken)
-    assert all(v == 0 for v in {r["rule"]: r["violations"] for r in Q.clean_table_checks(lines).collect()}.values())
+    with pytest.raises(table_checks.CleanTableError):
+        table_checks.assert_clean_table(broken)
+    assert all(v == 0 for v in {r["rule"]: r["violations"] for r in table_checks.clean_table_checks(lines).collect()}.values())
 
 
 def test_segment_export_replaces_output(spark, small_dir, scratch):
     path = os.path.join(scratch, "segments")
     lines = tables.order_lines(spark, small_dir)
-    first = KM.export_customer_segments(lines, path).count()
-    again = KM.export_customer_segments(lines, path)
+    first = clustering.export_customer_segments(lines, path).count()
+    again = clustering.export_customer_segments(lines, path)
     assert again.count() == first == lines.select("customer_id").distinct().count()
     assert again.columns[-1] == "cluster" and again.where(F.col("cluster").isNull()).count() == 0
 
@@ -47,4 +47,4 @@ def test_segment_export_replaces_output(spark, small_dir, scratch):
 def test_checks_match_sql(spark, request, folder):
     from tests.oracle import assert_same
     d = request.getfixturevalue(folder)
-    assert_same(Q.clean_table_checks(tables.order_lines(spark, d)), d, Q.CLEAN_TABLE_CHECKS_SQL)
+    assert_same(table_checks.clean_table_checks(tables.order_lines(spark, d)), d, table_checks.CLEAN_TABLE_CHECKS_SQL)

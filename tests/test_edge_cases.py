@@ -6,11 +6,11 @@ from decimal import Decimal
 import numpy as np
 
 from tallyroll.functions import bands
-from tallyroll.plans import clustering as KM
-from tallyroll.plans import customer_reports as C
-from tallyroll.plans import rankings as B
-from tallyroll.plans import sales_reports as A
-from tallyroll.plans import star as S
+from tallyroll.plans import clustering
+from tallyroll.plans import customer_reports
+from tallyroll.plans import rankings
+from tallyroll.plans import sales_reports
+from tallyroll.plans import star as star_schema
 from tallyroll.sources.schemas import CLEAN_SCHEMA
 
 _BASE = dict(order_id="O1", order_date=dt.date(2024, 1, 10), ship_date=dt.date(2024, 1, 12), customer_id="C1",
@@ -46,24 +46,24 @@ def test_discount_bands(spark):
 
 def test_order_value_and_return_rate_variants(spark):
     df = lines(spark, dict(sales=Decimal("100.00"), returned="Yes"), dict(sales=Decimal("300.00")))
-    k = A.overall_kpis(df).first()
+    k = sales_reports.overall_kpis(df).first()
     assert k["avg_order_value"] == 400.0 and k["return_rate_pct"] == 50.0
-    assert A.segment_performance(df).first()["avg_order_value"] == 200.0
-    assert S.order_return_rate(S.build_star(df)).first()["return_rate"] == 1.0
+    assert sales_reports.segment_performance(df).first()["avg_order_value"] == 200.0
+    assert star_schema.order_return_rate(star_schema.build_star(df)).first()["return_rate"] == 1.0
 
 
 def test_minimum_lines_versus_distinct_orders(spark):
     rows = [dict(product_name="X", order_id=f"X{i}") for i in range(4)]
     rows += [dict(product_name="Y", order_id="Y1") for _ in range(5)]
     df = lines(spark, *rows)
-    assert [r["product_name"] for r in B.bottom_products(df).collect()] == ["Y"]
-    assert S.bottom_products_by_orders(S.build_star(df)).count() == 0
+    assert [r["product_name"] for r in rankings.bottom_products(df).collect()] == ["Y"]
+    assert star_schema.bottom_products_by_orders(star_schema.build_star(df)).count() == 0
 
 
 def test_dense_rank_ties(spark):
     df = lines(spark, *[dict(product_name=n, sales=Decimal(v)) for n, v in
                         (("a", 9), ("b", 9), ("c", 8), ("d", 7), ("e", 6))])
-    got = [(r["product_name"], r["rnk"]) for r in B.top_products_per_category(df).collect()]
+    got = [(r["product_name"], r["rnk"]) for r in rankings.top_products_per_category(df).collect()]
     assert got == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
 
 
@@ -71,16 +71,16 @@ def test_rolling_rows_versus_calendar(spark):
     df = lines(spark, dict(order_date=dt.date(2024, 1, 5), sales=Decimal(10)),
                dict(order_date=dt.date(2024, 2, 5), sales=Decimal(20)),
                dict(order_date=dt.date(2024, 4, 5), sales=Decimal(60)))
-    b5 = {r["order_month"]: r["rolling_3mo_avg"] for r in B.running_monthly_sales(df).collect()}
-    p11 = {r["year_month"]: r["sales_rolling_3m"] for r in S.sales_rolling_3m(S.build_star(df)).collect()}
+    b5 = {r["order_month"]: r["rolling_3mo_avg"] for r in rankings.running_monthly_sales(df).collect()}
+    p11 = {r["year_month"]: r["sales_rolling_3m"] for r in star_schema.sales_rolling_3m(star_schema.build_star(df)).collect()}
     assert b5["2024-04"] == 30.0 and p11["2024-04"] == 80.0 and p11["2024-03"] == 30.0
 
 
 def test_growth_over_a_missing_year(spark):
     df = lines(spark, dict(order_date=dt.date(2023, 6, 1), sales=Decimal(100)),
                dict(order_date=dt.date(2025, 6, 1), sales=Decimal(150)))
-    a3 = {r["yr"]: r["yoy_growth_pct"] for r in A.yoy_growth(df).collect()}
-    p9 = {r["period"]: r["sales_yoy"] for r in S.sales_yoy(S.build_star(df), "year").collect()}
+    a3 = {r["yr"]: r["yoy_growth_pct"] for r in sales_reports.yoy_growth(df).collect()}
+    p9 = {r["period"]: r["sales_yoy"] for r in star_schema.sales_yoy(star_schema.build_star(df), "year").collect()}
     assert a3 == {"2023": None, "2025": 50.0} and p9["2025"] == 0.0
 
 
@@ -89,16 +89,16 @@ def test_cohorts_and_returning_sales(spark):
                dict(customer_id="X", order_id="2", order_date=dt.date(2024, 1, 20)),
                dict(customer_id="Y", order_id="3", order_date=dt.date(2024, 1, 9)),
                dict(customer_id="Y", order_id="4", order_date=dt.date(2024, 3, 9), sales=Decimal(70)))
-    c4 = C.cohort_retention(df).collect()
+    c4 = customer_reports.cohort_retention(df).collect()
     assert [(r["cohort_month"], r["cohort_size"], r["retained_customers"]) for r in c4] == [("2024-01", 2, 1)]
-    d10 = {r["order_month"]: r for r in C.new_vs_returning_sales(df).collect()}
+    d10 = {r["order_month"]: r for r in customer_reports.new_vs_returning_sales(df).collect()}
     assert d10["2024-03"]["returning_customer_sales"] == 70.0 and d10["2024-01"]["returning_customer_sales"] == 0
 
 
 def test_champions_include_ties_at_the_cut(spark):
     df = lines(spark, *[dict(customer_id=c, order_id=c, sales=Decimal(v)) for c, v in
                         (("A", 100), ("B", 100), ("C", 50), ("D", 10))])
-    assert sorted(r["customer_id"] for r in C.champion_customers(df).collect()) == ["A", "B"]
+    assert sorted(r["customer_id"] for r in customer_reports.champion_customers(df).collect()) == ["A", "B"]
 
 
 def test_sweep_finds_three_planted_groups(spark):
@@ -107,4 +107,4 @@ def test_sweep_finds_three_planted_groups(spark):
     rows = [(f"c{i}", *map(float, centres[i % 3] + rnd.normal(0, 0.2, 3)), float(i % 3)) for i in range(240)]
     feats = spark.createDataFrame(rows, "customer_id string, recency_z double, frequency_z double, "
                                         "monetary_z double, monetary double")
-    assert KM.sweep(feats, starts=3).best_k == 3
+    assert clustering.sweep(feats, starts=3).best_k == 3

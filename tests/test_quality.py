@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallyroll.plans import quality as Q
+from tallyroll.plans import quality
 from tallyroll.sources import tables
 from tests.oracle import assert_same
 
@@ -10,14 +10,14 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_profiles_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
-    assert_same(Q.extract_blank_profile(tables.raw_order_lines(spark, d)), d, Q.EXTRACT_BLANK_PROFILE_SQL)
-    assert_same(Q.customer_attribute_drift(tables.order_lines(spark, d)), d, Q.CUSTOMER_ATTRIBUTE_DRIFT_SQL,
+    assert_same(quality.extract_blank_profile(tables.raw_order_lines(spark, d)), d, quality.EXTRACT_BLANK_PROFILE_SQL)
+    assert_same(quality.customer_attribute_drift(tables.order_lines(spark, d)), d, quality.CUSTOMER_ATTRIBUTE_DRIFT_SQL,
                 ordered=True)
-    assert_same(Q.product_price_drift(tables.order_lines(spark, d)), d, Q.PRODUCT_PRICE_DRIFT_SQL, ordered=True)
+    assert_same(quality.product_price_drift(tables.order_lines(spark, d)), d, quality.PRODUCT_PRICE_DRIFT_SQL, ordered=True)
 
 
 def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     raw = tables.raw_order_lines(spark, odd_dir)
-    back = Q.csv_round_trip(raw, os.path.join(scratch, "csv_trip"))
+    back = quality.csv_round_trip(raw, os.path.join(scratch, "csv_trip"))
     assert back.schema == raw.schema
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0

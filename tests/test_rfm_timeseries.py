@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.plans import rfm as R
-from tallyroll.plans import timeseries as T
+from tallyroll.plans import rfm
+from tallyroll.plans import timeseries
 from tallyroll.sources import tables
 from tests.oracle import assert_same
 
@@ -15,24 +15,24 @@ from tests.oracle import assert_same
 def test_rfm_metrics_and_segments_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     lines = tables.order_lines(spark, d)
-    assert_same(R.rfm_metrics(lines), d, R.RFM_METRICS_SQL)
-    assert_same(R.rfm_segments(lines), d, R.RFM_SEGMENTS_SQL)
-    assert_same(R.rfm_segment_counts(lines), d, R.RFM_SEGMENT_COUNTS_SQL, ordered=True)
+    assert_same(rfm.rfm_metrics(lines), d, rfm.RFM_METRICS_SQL)
+    assert_same(rfm.rfm_segments(lines), d, rfm.RFM_SEGMENTS_SQL)
+    assert_same(rfm.rfm_segment_counts(lines), d, rfm.RFM_SEGMENT_COUNTS_SQL, ordered=True)
 
 
 def test_rank_score_spreads_ties(spark):
-    df = spark.range(1, 8).withColumn("s", R.rank_quantile_score(F.col("id"), 7))
+    df = spark.range(1, 8).withColumn("s", rfm.rank_quantile_score(F.col("id"), 7))
     assert [r["s"] for r in df.orderBy("id").collect()] == [1, 1, 2, 3, 4, 5, 5]
 
 
 def test_segments_for_scores(spark):
     df = spark.createDataFrame([(13,), (12,), (9,), (6,), (4,)], "s int")
-    got = [r[0] for r in df.select(R.segment_of(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(rfm.segment_of(F.col("s"))).collect()]
     assert got == ["Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost / Hibernating"]
 
 
 def test_feature_scaling_is_standardised(spark, sf_dir):
-    rows = R.rfm_feature_scaling(tables.order_lines(spark, sf_dir)).collect()
+    rows = rfm.rfm_feature_scaling(tables.order_lines(spark, sf_dir)).collect()
     for c in ("recency_z", "frequency_z", "monetary_z"):
         v = np.array([r[c] for r in rows])
         assert abs(v.mean()) < 1e-9 and math.isclose(v.std(), 1.0, rel_tol=1e-9)
@@ -41,13 +41,13 @@ def test_feature_scaling_is_standardised(spark, sf_dir):
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_daily_series_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
-    assert_same(T.daily_sales_series(tables.order_lines(spark, d)), d, T.DAILY_SALES_SERIES_SQL, ordered=True)
+    assert_same(timeseries.daily_sales_series(tables.order_lines(spark, d)), d, timeseries.DAILY_SALES_SERIES_SQL, ordered=True)
 
 
 def test_daily_series_gap_fill(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1), 10), (dt.date(2024, 1, 3), 20)],
                                "order_date date, sales int").withColumn("sales", F.col("sales").cast("decimal(18,2)"))
-    rows = T.daily_sales_series(df).collect()
+    rows = timeseries.daily_sales_series(df).collect()
     assert [float(r["y"]) for r in rows] == [10.0, 0.0, 20.0]
     assert [r["rolling_7d_avg"] for r in rows] == [10.0, 5.0, 10.0]
 
@@ -55,4 +55,4 @@ def test_daily_series_gap_fill(spark):
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_feature_scaling_matches_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
-    assert_same(R.rfm_feature_scaling(tables.order_lines(spark, d)), d, R.RFM_FEATURE_SCALING_SQL, rel=1e-9)
+    assert_same(rfm.rfm_feature_scaling(tables.order_lines(spark, d)), d, rfm.RFM_FEATURE_SCALING_SQL, rel=1e-9)

@@ -1,23 +1,23 @@
 import pytest
 
-from tallyroll.plans import sales_reports as R
+from tallyroll.plans import sales_reports
 from tallyroll.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
-    (R.overall_kpis, R.OVERALL_KPIS_SQL),
-    (R.monthly_trend, R.MONTHLY_TREND_SQL),
-    (R.yoy_growth, R.YOY_GROWTH_SQL),
-    (R.region_performance, R.REGION_PERFORMANCE_SQL),
-    (R.top_states, R.TOP_STATES_SQL),
-    (R.subcategory_performance, R.SUBCATEGORY_PERFORMANCE_SQL),
-    (R.payment_distribution, R.PAYMENT_DISTRIBUTION_SQL),
-    (R.shipping_performance, R.SHIPPING_PERFORMANCE_SQL),
-    (R.returns_by_category, R.RETURNS_BY_CATEGORY_SQL),
-    (R.seasonal_sales, R.SEASONAL_SALES_SQL),
-    (R.segment_performance, R.SEGMENT_PERFORMANCE_SQL),
-    (R.gender_pattern, R.GENDER_PATTERN_SQL),
-    (R.age_band_sales, R.AGE_BAND_SALES_SQL),
+    (sales_reports.overall_kpis, sales_reports.OVERALL_KPIS_SQL),
+    (sales_reports.monthly_trend, sales_reports.MONTHLY_TREND_SQL),
+    (sales_reports.yoy_growth, sales_reports.YOY_GROWTH_SQL),
+    (sales_reports.region_performance, sales_reports.REGION_PERFORMANCE_SQL),
+    (sales_reports.top_states, sales_reports.TOP_STATES_SQL),
+    (sales_reports.subcategory_performance, sales_reports.SUBCATEGORY_PERFORMANCE_SQL),
+    (sales_reports.payment_distribution, sales_reports.PAYMENT_DISTRIBUTION_SQL),
+    (sales_reports.shipping_performance, sales_reports.SHIPPING_PERFORMANCE_SQL),
+    (sales_reports.returns_by_category, sales_reports.RETURNS_BY_CATEGORY_SQL),
+    (sales_reports.seasonal_sales, sales_reports.SEASONAL_SALES_SQL),
+    (sales_reports.segment_performance, sales_reports.SEGMENT_PERFORMANCE_SQL),
+    (sales_reports.gender_pattern, sales_reports.GENDER_PATTERN_SQL),
+    (sales_reports.age_band_sales, sales_reports.AGE_BAND_SALES_SQL),
 ]
 
 

@@ -1,26 +1,26 @@
 import pandas as pd
 import pytest
 
-from tallyroll.plans import star as S
+from tallyroll.plans import star as star_schema
 from tallyroll.sources import tables
 from tests.oracle import assert_same, duck
 
 CASES = [
-    (lambda st, l: S.dim_customer(l), S.DIM_CUSTOMER_SQL, "dim_customer"),
-    (lambda st, l: S.dim_product(l), S.DIM_PRODUCT_SQL, "dim_product"),
-    (lambda st, l: S.dim_date(l), S.DIM_DATE_SQL, "dim_date"),
-    (lambda st, l: S.fact_sales(l), S.FACT_SALES_SQL, "fact_sales"),
-    (lambda st, l: S.core_measures(st), S.SLICED_CORE_MEASURES_SQL, "core_measures"),
-    (lambda st, l: S.order_return_rate(st), S.ORDER_RETURN_RATE_SQL, "order_return_rate"),
-    (lambda st, l: S.repeat_customers(st), S.REPEAT_CUSTOMERS_IN_SLICE_SQL, "repeat_customers"),
-    (lambda st, l: S.sales_yoy(st), S.SALES_YOY_SQL, "sales_yoy"),
-    (lambda st, l: S.sales_mtd(st), S.SALES_MTD_SQL, "sales_mtd"),
-    (lambda st, l: S.sales_rolling_3m(st), S.SALES_ROLLING_3M_SQL, "sales_rolling_3m"),
-    (lambda st, l: S.rank_products(st), S.PRODUCT_SALES_RANK_SQL, "rank_products"),
-    (lambda st, l: S.sales_lost_to_returns(st), S.SALES_LOST_TO_RETURNS_SQL, "sales_lost"),
-    (lambda st, l: S.category_drilldown(st), S.CATEGORY_DRILLDOWN_SQL, "category_drilldown"),
-    (lambda st, l: S.bottom_products_by_orders(st), S.BOTTOM_PRODUCTS_BY_ORDERS_SQL, "bottom_by_orders"),
-    (lambda st, l: S.sales_by_dimension(st), S.SALES_BY_DIMENSION_SQL, "sales_by_dimension"),
+    (lambda st, l: star_schema.dim_customer(l), star_schema.DIM_CUSTOMER_SQL, "dim_customer"),
+    (lambda st, l: star_schema.dim_product(l), star_schema.DIM_PRODUCT_SQL, "dim_product"),
+    (lambda st, l: star_schema.dim_date(l), star_schema.DIM_DATE_SQL, "dim_date"),
+    (lambda st, l: star_schema.fact_sales(l), star_schema.FACT_SALES_SQL, "fact_sales"),
+    (lambda st, l: star_schema.core_measures(st), star_schema.SLICED_CORE_MEASURES_SQL, "core_measures"),
+    (lambda st, l: star_schema.order_return_rate(st), star_schema.ORDER_RETURN_RATE_SQL, "order_return_rate"),
+    (lambda st, l: star_schema.repeat_customers(st), star_schema.REPEAT_CUSTOMERS_IN_SLICE_SQL, "repeat_customers"),
+    (lambda st, l: star_schema.sales_yoy(st), star_schema.SALES_YOY_SQL, "sales_yoy"),
+    (lambda st, l: star_schema.sales_mtd(st), star_schema.SALES_MTD_SQL, "sales_mtd"),
+    (lambda st, l: star_schema.sales_rolling_3m(st), star_schema.SALES_ROLLING_3M_SQL, "sales_rolling_3m"),
+    (lambda st, l: star_schema.rank_products(st), star_schema.PRODUCT_SALES_RANK_SQL, "rank_products"),
+    (lambda st, l: star_schema.sales_lost_to_returns(st), star_schema.SALES_LOST_TO_RETURNS_SQL, "sales_lost"),
+    (lambda st, l: star_schema.category_drilldown(st), star_schema.CATEGORY_DRILLDOWN_SQL, "category_drilldown"),
+    (lambda st, l: star_schema.bottom_products_by_orders(st), star_schema.BOTTOM_PRODUCTS_BY_ORDERS_SQL, "bottom_by_orders"),
+    (lambda st, l: star_schema.sales_by_dimension(st), star_schema.SALES_BY_DIMENSION_SQL, "sales_by_dimension"),
 ]
 
 
@@ -29,7 +29,7 @@ CASES = [
 def test_star_matches_sql(spark, request, folder, build, sql, name):
     d = request.getfixturevalue(folder)
     lines = tables.order_lines(spark, d)
-    assert_same(build(S.build_star(lines), lines), d, sql)
+    assert_same(build(star_schema.build_star(lines), lines), d, sql)
 
 
 def _brute(folder):
@@ -45,8 +45,8 @@ def _brute(folder):
 def test_sliced_measures_against_pandas(spark, sf_dir):
     filters = {"customer_segment": ["Consumer", "Corporate"], "payment_method": ["UPI"], "year": [2024],
                "quarter": ["Q4"]}
-    st = S.build_star(tables.order_lines(spark, sf_dir))
-    got = {r["region"]: r for r in S.core_measures(st, ["region"], filters).collect()}
+    st = star_schema.build_star(tables.order_lines(spark, sf_dir))
+    got = {r["region"]: r for r in star_schema.core_measures(st, ["region"], filters).collect()}
     lines, cust = _brute(sf_dir)
     lines = lines.join(cust[["customer_segment", "region"]], on="customer_id", rsuffix="_dim")
     keep = lines[lines["customer_segment_dim"].isin(filters["customer_segment"])
@@ -61,10 +61,10 @@ def test_sliced_measures_against_pandas(spark, sf_dir):
 
 
 def test_rank_ignores_name_filter(spark, sf_dir):
-    st = S.build_star(tables.order_lines(spark, sf_dir))
-    full = S.rank_products(st).collect()
+    st = star_schema.build_star(tables.order_lines(spark, sf_dir))
+    full = star_schema.rank_products(st).collect()
     pick = [full[3]["product_name"], full[0]["product_name"]]
-    sub = S.rank_products(st, {"product_name": pick}).collect()
+    sub = star_schema.rank_products(st, {"product_name": pick}).collect()
     assert [(r["product_name"], r["sales_rank"]) for r in sub] == \
         [(r["product_name"], r["sales_rank"]) for r in full if r["product_name"] in pick]
 
@@ -74,28 +74,28 @@ def test_write_star_round_trip(spark, sf_dir, scratch):
     lines = tables.order_lines(spark, sf_dir)
     out = os.path.join(scratch, "star")
     for _ in range(2):
-        written = S.write_star(S.build_star(lines), out)
+        written = star_schema.write_star(star_schema.build_star(lines), out)
     assert written.fact.count() == lines.count()
     assert written.customers.count() == lines.select("customer_id").distinct().count()
 
 
 def test_date_filters_apply_after_time_intelligence(spark, sf_dir):
-    st = S.build_star(tables.order_lines(spark, sf_dir))
-    full = {r["year_month"]: r["sales_rolling_3m"] for r in S.sales_rolling_3m(st).collect()}
-    only = {r["year_month"]: r["sales_rolling_3m"] for r in S.sales_rolling_3m(st, {"year": [2024]}).collect()}
+    st = star_schema.build_star(tables.order_lines(spark, sf_dir))
+    full = {r["year_month"]: r["sales_rolling_3m"] for r in star_schema.sales_rolling_3m(st).collect()}
+    only = {r["year_month"]: r["sales_rolling_3m"] for r in star_schema.sales_rolling_3m(st, {"year": [2024]}).collect()}
     assert set(only) == {m for m in full if m.startswith("2024")}
     assert only["2024-01"] == full["2024-01"]
-    mtd = S.sales_mtd(st, {"year": [2025], "quarter": ["Q2"]}).collect()
+    mtd = star_schema.sales_mtd(st, {"year": [2025], "quarter": ["Q2"]}).collect()
     assert {r["date"].month for r in mtd} == {4, 5, 6}
-    yoy = {r["period"]: r for r in S.sales_yoy(st, "month", filters={"year": [2024]}).collect()}
-    all_yoy = {r["period"]: r for r in S.sales_yoy(st, "month").collect()}
+    yoy = {r["period"]: r for r in star_schema.sales_yoy(st, "month", filters={"year": [2024]}).collect()}
+    all_yoy = {r["period"]: r for r in star_schema.sales_yoy(st, "month").collect()}
     assert yoy["2024-03"]["prior_sales"] == all_yoy["2024-03"]["prior_sales"] > 0
 
 
 @pytest.mark.parametrize("grain", ["quarter", "year"])
 def test_yoy_grains_against_pandas(spark, sf_dir, grain):
-    st = S.build_star(tables.order_lines(spark, sf_dir))
-    got = {r["period"]: r for r in S.sales_yoy(st, grain).collect()}
+    st = star_schema.build_star(tables.order_lines(spark, sf_dir))
+    got = {r["period"]: r for r in star_schema.sales_yoy(st, grain).collect()}
     lines, _ = _brute(sf_dir)
     lines["y"] = lines["order_date"].dt.year
     lines["q"] = lines["order_date"].dt.quarter
