@@ -49,3 +49,14 @@ def test_writers_refuse_foreign_folders(spark, scratch):
     write_table(spark.range(3), own)
     write_table(spark.range(5), own)
     assert spark.read.parquet(own).count() == 5
+
+
+def test_clean_table_csv_round_trip(spark, sf_dir, scratch):
+    from tallyroll.sources import tables
+    from tallyroll.sources.files import read_clean_csv, write_csv
+    lines = tables.order_lines(spark, sf_dir)
+    path = os.path.join(scratch, "clean-csv")
+    write_csv(lines, path)
+    back = read_clean_csv(spark, path)
+    assert back.schema == lines.schema
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
