@@ -13,6 +13,7 @@ from tallyroll.plans import sales_reports
 from tallyroll.plans import star as star_schema
 from tallyroll.sources.schemas import CLEAN_SCHEMA
 
+# A clean order line made up for these tests; each case overrides a few fields.
 _BASE = dict(order_id="O1", order_date=dt.date(2024, 1, 10), ship_date=dt.date(2024, 1, 12), customer_id="C1",
              customer_name="Ann Lee", customer_segment="Consumer", gender="Female", age=30, city="Vespen",
              state="Ithuri", region="North", product_id="P1", product_name="Alpha", category="Electronics",
