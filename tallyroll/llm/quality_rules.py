@@ -11,13 +11,12 @@ group is small. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyroll.llm.frames import WHITESPACE, free_name, read, stored
+from tallyroll.llm.frames import WHITESPACE, free_name, let, read, stored
 
 SYMBOLS = "#*$%&|<>"
 SPACE = "[ \\t-\\r]"
@@ -37,11 +36,6 @@ RULES = (Rule("symbol_share", 4, 0.08), Rule("repeated_line_share", 4, 0.35),
 GROWTH = 1.02
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_words(words: Column) -> Column:
     """Number of words in three-word windows that the text has twice or more.
 
