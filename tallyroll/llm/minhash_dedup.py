@@ -25,6 +25,9 @@ from tallyroll.llm.hashing import BASE, Runs, chunks, encode, mix, split_words
 BANDS, ROWS = 20, 4
 WORDS = 5
 SIMILARITY = 0.8
+#: Documents that share a band with more others than this must agree in a second band too.
+CROWD = 32
+SECOND = 3
 
 
 def elements(hashes: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +132,27 @@ def _check(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """Each ``doc`` with every ``band`` that it shares with another document.
+
+    A phrase that very many texts have makes crowded bands of texts that are
+    not alike. There, each of the next ``SECOND`` bands is added to the key in
+    turn, on which near-copies still agree and the others hardly ever.
+    """
+    following = F.concat("bands", F.slice("bands", 1, SECOND))
+    each = signed.select("doc", F.explode(F.transform("bands", lambda b, i: F.struct(
+        b.alias("band"), F.slice(following, i + 2, SECOND).alias("next")))).alias("x")).select("doc", "x.*")
+
+    def meet(keys: DataFrame) -> DataFrame:
+        return keys.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+
+    sizes = stored(meet(each), "band-sizes")
+    alone = each.join(sizes.where(F.col("n") <= CROWD), "band").select("doc", "band")
+    crowded = each.join(sizes.where(F.col("n") > CROWD), "band").select("doc", F.explode(F.transform("next", lambda x: F.xxhash64("band", x))).alias("band"))
+    crowded = stored(crowded, "crowded-bands")
+    return alone.union(crowded.join(meet(crowded), "band").select("doc", "band"))
+
+
 def candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs ``a`` < ``b`` to check: documents that share a band but aren't linked yet.
 
@@ -136,7 +160,7 @@ def candidates(members: DataFrame, turn: int) -> DataFrame:
     In each band, documents outside the largest component are compared with a
     few members of it and, after the first turn, with a few of each other.
     """
-    large, rest = (1, 0) if turn == 0 else (8, 2)
+    large, rest = (1, 0) if turn == 0 else (4, 1)
     most = (members.groupBy("band", "root").agg(F.count("*").alias("n"))
             .groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("most")))
     members = members.join(most, "band").withColumn("inside", F.col("root") == F.col("most"))
@@ -162,8 +186,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
 
     Documents meet where a band of their signatures agrees. A band's documents
     are compared with a few of them, chosen by a hash, not all with each other.
-    This is repeated for those that aren't linked yet, until a turn finds no
-    further link, so a large group costs a few comparisons for each document
+    This is repeated for bands with unlinked documents until a turn finds no
+    further link in them, so a large group costs a few comparisons for each document
     and none is cut short.
 
     Texts without words, null ones included, are copies of each other. A null
@@ -173,9 +197,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     texts = docs.select(key_of().alias("doc"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign(words, BANDS, ROWS), "doc long, content long, words long, bands array<long>"), "signatures")
     same = signed.groupBy("content", "words").agg(F.min(F.struct("doc", "bands")).alias("first"))
-    bands = same.where(F.col("words") > 0).select(F.col("first.doc").alias("doc"), F.explode("first.bands").alias("band"))
-    counts = bands.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    bands = stored(bands.join(counts.select("band"), "band").select("doc", "band"), "bands")
+    bands = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "bands")
     sets = stored(texts.join(bands.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
                   .dropDuplicates(["doc"]), "shingles")
     members = bands.withColumn("root", F.col("doc"))
@@ -193,7 +215,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
             break
         links = found if links is None else links.union(found)
         roots = components(links)
-        members = stored(bands.join(roots, F.col("doc") == F.col("node"), "left")
+        members = bands
+        if turn > 1:  # a band where nothing new was linked has settled
+            moved = found.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+            members = bands.join(bands.join(moved, "doc").select("band").distinct(), "band")
+        members = stored(members.join(roots, F.col("doc") == F.col("node"), "left")
                          .select("doc", "band", F.coalesce("root", "doc").alias("root")), "bands")
     out = signed.join(same.select("content", "words", F.col("first.doc").alias("same")), ["content", "words"]).select("doc", "same")
     if links is None:
