@@ -26,7 +26,7 @@ BANDS, ROWS = 20, 4
 WORDS = 5
 SIMILARITY = 0.8
 #: Documents that share a band with more others than this must agree in a second band too.
-CROWD = 32
+CROWD = 8
 SECOND = 3
 
 
@@ -167,13 +167,13 @@ def candidates(members: DataFrame, turn: int) -> DataFrame:
 
     def pick(inside: bool, i: int) -> Column:
         order = F.xxhash64("doc", "band", F.lit(turn), F.lit(i))
-        return F.min(F.when(F.col("inside") == F.lit(inside), F.struct(order, "doc", "root")))
+        return F.min(F.when(F.col("inside") == F.lit(inside), F.struct(order, F.struct("doc", "root").alias("pick"))))["pick"]
 
-    centres = members.groupBy("band").agg(F.array_compact(F.array(
-        *[pick(True, i) for i in range(large)], *[pick(False, i) for i in range(rest)])).alias("centres"))
-    pairs = members.where(~F.col("inside")).join(centres, "band").select("doc", "root", F.explode("centres").alias("centre"))
-    return (pairs.where(F.col("root") != F.col("centre.root"))
-            .select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct())
+    centres = members.groupBy("band").agg(F.array_distinct(F.array_compact(F.array(
+        *[pick(True, i) for i in range(large)], *[pick(False, i) for i in range(rest)]))).alias("centres"))
+    pairs = members.where(~F.col("inside")).join(centres, "band").select(
+        "doc", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre"))
+    return (pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
