@@ -45,6 +45,18 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(dbl(num), dbl(den))
 
 
+def rounded_ratio(num: str | Column, den: str | Column, factor: int = 1, places: int = 2) -> Column:
+    """factor * num / den rounded half away from zero, for exact sums and counts; null when den is 0 or null.
+
+    Doubles put some exact ties on the wrong side, so the quotient is taken in whole units of the last place.
+    """
+    exact = "decimal(38,2)"
+    top, bottom = F.abs(col(num).cast("decimal(30,2)")), F.nullif(F.abs(col(den).cast("decimal(30,2)")), F.lit(0))
+    doubled = (top * F.lit(2 * factor * 10 ** places).cast("decimal(7,0)")).cast(exact) + bottom
+    whole = (doubled - doubled % (2 * bottom)) / (2 * bottom)
+    return F.signum(dbl(num)) * F.signum(dbl(den)) * whole.cast("double") / 10 ** places
+
+
 def percent(num: str | Column, den: str | Column) -> Column:
     """100 * num / den as a double, evaluated as (100 * num) / den."""
     return F.try_divide(F.lit(100.0) * dbl(num), dbl(den))

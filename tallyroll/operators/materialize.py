@@ -34,6 +34,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, at most four tasks per core."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 4 * df.sparkSession.sparkContext.defaultParallelism))
+    """The session's shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -76,12 +76,28 @@ def _values_at(df: DataFrame, column: str, positions: set[int], n: int) -> dict[
                     out[p + start] = r["_lo"]
             else:
                 sub = tagged.where(F.col("_b") == r["_b"]).select(F.col("_v").alias(column))
-                found = _values_at(sub, column, inside, r["_c"])
+                search = _values_at if r["_c"] <= SMALL_SELECT else _split_at_median
+                found = search(sub, column, inside, r["_c"])
                 out.update({p + start: v for p, v in found.items()})
         start += r["_c"]
     return out
 
 
+def _split_at_median(df: DataFrame, column: str, positions: set[int], n: int) -> dict[int, float]:
+    """Like ``_values_at``, by the rows below, at and above a value near the middle.
+
+    That value is in neither side, so the search ends however often it occurs.
+    """
+    v = F.col(column)
+    pivot = df.agg(F.percentile_approx(v, 0.5)).first()[0]
+    below, equal = df.agg(F.count(F.when(v < pivot, 1)), F.count(F.when(v == pivot, 1))).first()
+    above = below + equal
+    out = {p: pivot for p in positions if below <= p < above}
+    out.update(_values_at(df.where(v < pivot), column, {p for p in positions if p < below}, below))
+    upper = _values_at(df.where(v > pivot), column, {p - above for p in positions if p >= above}, n - above)
+    return out | {p + above: value for p, value in upper.items()}
+
+
 def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                       dense_limit: int = DENSE_LIMIT, strategy: str = "auto",
                       sizes: dict[str, tuple[int, int]] | None = None) -> dict[str, list[float | None]]:

@@ -47,7 +47,7 @@ def customer_lifetime_value(lines: DataFrame, n: int = 20) -> DataFrame:
         "customer_id", "customer_name", F.col("orders").cast("long").alias("total_orders"),
         measures.dbl("revenue").alias("total_revenue"), measures.dbl("profit").alias("total_profit"),
         F.col("first_order"), F.col("last_order"),
-        measures.half_away(measures.ratio(F.col("profit"), F.col("orders"))).alias("avg_profit_per_order"),
+        measures.rounded_ratio(F.col("profit"), F.col("orders")).alias("avg_profit_per_order"),
         F.datediff("last_order", "first_order").cast("int").alias("customer_tenure_days")))
 
 
@@ -55,7 +55,7 @@ CUSTOMER_LIFETIME_VALUE_SQL = """
 SELECT customer_id, customer_name, count(DISTINCT order_id) AS total_orders,
        sum(sales)::DOUBLE AS total_revenue, sum(profit)::DOUBLE AS total_profit,
        min(order_date) AS first_order, max(order_date) AS last_order,
-       round(sum(profit)::DOUBLE / count(DISTINCT order_id), 2) AS avg_profit_per_order,
+       (2 * CAST(sum(profit) * 100 AS BIGINT) + count(DISTINCT order_id)) // (2 * count(DISTINCT order_id)) / 100.0 AS avg_profit_per_order,
        CAST(date_diff('day', min(order_date), max(order_date)) AS INTEGER) AS customer_tenure_days
 FROM order_lines GROUP BY 1, 2 ORDER BY sum(profit) DESC, customer_id, customer_name LIMIT 20
 """
@@ -71,7 +71,7 @@ def repeat_customer_split(lines: DataFrame) -> DataFrame:
     g = per.groupBy("customer_type").agg(F.count(F.lit(1)).alias("c"))
     return g.withColumn("t", F.sum("c").over(Window.partitionBy())).orderBy("customer_type").select(
         "customer_type", F.col("c").cast("long").alias("customers"),
-        measures.half_away(measures.percent(F.col("c"), F.col("t"))).alias("pct_of_customers"))
+        measures.rounded_ratio(F.col("c"), F.col("t"), 100).alias("pct_of_customers"))
 
 
 REPEAT_CUSTOMER_SPLIT_SQL = """
@@ -89,7 +89,7 @@ def repeat_revenue_split(lines: DataFrame) -> DataFrame:
     g = per.groupBy("customer_type").agg(F.sum("revenue").alias("r"))
     return g.withColumn("t", F.sum("r").over(Window.partitionBy())).orderBy("customer_type").select(
         "customer_type", measures.money(F.col("r")).alias("total_revenue"),
-        measures.half_away(measures.percent(F.col("r"), F.col("t"))).alias("pct_of_revenue"))
+        measures.rounded_ratio(F.col("r"), F.col("t"), 100).alias("pct_of_revenue"))
 
 
 REPEAT_REVENUE_SPLIT_SQL = """
@@ -117,7 +117,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         cal.year_month_label(F.col("first_m")).alias("cohort_month"),
         F.col("size").cast("long").alias("cohort_size"),
         F.col("kept").cast("long").alias("retained_customers"),
-        measures.half_away(measures.percent(F.col("kept"), F.col("size"))).alias("retention_pct"))
+        measures.rounded_ratio(F.col("kept"), F.col("size"), 100).alias("retention_pct"))
 
 
 COHORT_RETENTION_SQL = """

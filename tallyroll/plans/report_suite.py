@@ -17,6 +17,7 @@ from tallyroll.plans import customer_reports
 from tallyroll.plans import profitability
 from tallyroll.plans import rankings
 from tallyroll.plans import sales_reports
+from tallyroll.session import output_root
 from tallyroll.sources import tables
 from tallyroll.sources.files import write_table
 
@@ -57,7 +58,7 @@ def run_report_suite(lines: DataFrame, output_path: str, threads: int = 4) -> Da
     def one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int, str]:
         name, fn = item
         path = f"{out}/{name}"
-        write_table(fn(lines).coalesce(1), path)
+        write_table(fn(lines), path)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -66,5 +67,4 @@ def run_report_suite(lines: DataFrame, output_path: str, threads: int = 4) -> Da
 
 
 def sql_report_suite_job(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyroll.session import scratch_path
-    return run_report_suite(tables.order_lines(spark, folder), scratch_path(spark, "sql_report_suite"))
+    return run_report_suite(tables.order_lines(spark, folder), f"{output_root(spark)}/sql_report_suite")

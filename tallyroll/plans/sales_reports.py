@@ -30,9 +30,9 @@ def overall_kpis(lines: DataFrame) -> DataFrame:
         F.col("customers").cast("long").alias("total_customers"),
         measures.money(F.col("s")).alias("total_sales"),
         measures.money(F.col("p")).alias("total_profit"),
-        measures.half_away(measures.margin_pct(F.col("p"), F.col("s"))).alias("overall_profit_margin_pct"),
-        measures.half_away(measures.order_value(F.col("s"), F.col("orders"))).alias("avg_order_value"),
-        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
+        measures.rounded_ratio(F.col("p"), F.col("s"), 100).alias("overall_profit_margin_pct"),
+        measures.rounded_ratio(F.col("s"), F.col("orders")).alias("avg_order_value"),
+        measures.rounded_ratio(F.col("r"), F.col("n"), 100).alias("return_rate_pct"))
 
 
 OVERALL_KPIS_SQL = """
@@ -79,7 +79,7 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
         cal.year_label(F.col("y")).alias("yr"),
         measures.dbl("s").alias("yearly_sales"),
         measures.dbl("prior").alias("prior_year_sales"),
-        measures.half_away(measures.percent(F.col("s") - F.col("prior"), F.col("prior"))).alias("yoy_growth_pct")))
+        measures.rounded_ratio(F.col("s") - F.col("prior"), F.col("prior"), 100).alias("yoy_growth_pct")))
 
 
 YOY_GROWTH_SQL = """
@@ -134,7 +134,7 @@ def subcategory_performance(lines: DataFrame) -> DataFrame:
     return g.orderBy(F.desc("s"), "category", "sub_category").select(
         "category", "sub_category", measures.money(F.col("s")).alias("total_sales"),
         measures.money(F.col("p")).alias("total_profit"),
-        measures.half_away(measures.margin_pct(F.col("p"), F.col("s"))).alias("margin_pct"),
+        measures.rounded_ratio(F.col("p"), F.col("s"), 100).alias("margin_pct"),
         F.col("n").cast("long").alias("line_items"))
 
 
@@ -158,7 +158,7 @@ def payment_distribution(lines: DataFrame) -> DataFrame:
     return g.withColumn("t", all_lines).orderBy(F.desc("n"), "payment_method").select(
         "payment_method", F.col("n").cast("long").alias("transactions"),
         measures.money(F.col("s")).alias("total_sales"),
-        measures.half_away(measures.percent(F.col("n"), F.col("t"))).alias("pct_of_transactions"))
+        measures.rounded_ratio(F.col("n"), F.col("t"), 100).alias("pct_of_transactions"))
 
 
 PAYMENT_DISTRIBUTION_SQL = """
@@ -176,7 +176,7 @@ def shipping_performance(lines: DataFrame) -> DataFrame:
     return g.orderBy("d", "shipping_mode").select(
         "shipping_mode", F.col("n").cast("long").alias("shipments"),
         measures.half_away(F.col("d")).alias("avg_delivery_days"),
-        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"))
+        measures.rounded_ratio(F.col("r"), F.col("n"), 100).alias("return_rate_pct"))
 
 
 SHIPPING_PERFORMANCE_SQL = """
@@ -195,7 +195,7 @@ def returns_by_category(lines: DataFrame) -> DataFrame:
     return g.select(
         "category", F.col("n").cast("long").alias("total_orders"),
         F.col("r").cast("long").alias("returned_orders"),
-        measures.half_away(measures.line_return_pct(F.col("r"), F.col("n"))).alias("return_rate_pct"),
+        measures.rounded_ratio(F.col("r"), F.col("n"), 100).alias("return_rate_pct"),
         F.coalesce(measures.money(F.col("lost")), F.lit(0.0)).alias("sales_lost_to_returns"),
     ).orderBy(F.desc("return_rate_pct"), "category")
 

@@ -311,14 +311,20 @@ def _date_filter_after(df: DataFrame, col: str, filters: Mapping | None) -> Data
     return df
 
 
-def sales_mtd(star: Star, filters: Mapping | None = None) -> DataFrame:
-    """Month-to-date sales on every day of the date dimension (0 before a month's first sale)."""
-    daily = (sliced_lines(star, filters, apply_date_filters=False)
-             .groupBy(F.col("order_date").alias("date")).agg(F.sum("sales").alias("_s")))
-    days = star.dates.select("date").join(daily, "date", "left")
-    w = Window.partitionBy(F.trunc("date", "month")).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    out = days.select("date", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_mtd"))
-    return _date_filter_after(out, "date", filters).orderBy("date")
+def _spine(calendar: DataFrame, sums: DataFrame, by: list[str]) -> DataFrame:
+    """Every calendar row for every group that has a line; the calendar is as long as the date span."""
+    return sums.select(*by).distinct().join(F.broadcast(calendar)) if by else calendar
+
+
+def sales_mtd(star: Star, filters: Mapping | None = None, by: Iterable[str] = ()) -> DataFrame:
+    """Month-to-date sales on every day of the date dimension (0 before a month's first sale), per group."""
+    by = list(by)
+    daily = (sliced_lines(star, filters, by, apply_date_filters=False)
+             .groupBy(*by, F.col("order_date").alias("date")).agg(F.sum("sales").alias("_s")))
+    days = _spine(star.dates.select("date"), daily, by).join(daily, [*by, "date"], "left")
+    w = Window.partitionBy(*by, F.trunc("date", "month")).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    out = days.select(*by, "date", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_mtd"))
+    return _date_filter_after(out, "date", filters).orderBy(*by, "date")
 
 
 SALES_MTD_SQL = """
@@ -331,16 +337,17 @@ FROM d LEFT JOIN s USING (date) ORDER BY d.date
 """
 
 
-def sales_rolling_3m(star: Star, filters: Mapping | None = None) -> DataFrame:
-    """Sales over each calendar month and the two before it, for every month of the date dimension."""
-    monthly = (sliced_lines(star, filters, apply_date_filters=False)
-               .groupBy(F.trunc("order_date", "month").alias("_m")).agg(F.sum("sales").alias("_s")))
+def sales_rolling_3m(star: Star, filters: Mapping | None = None, by: Iterable[str] = ()) -> DataFrame:
+    """Sales over each calendar month and the two before it, for every month of the date dimension, per group."""
+    by = list(by)
+    monthly = (sliced_lines(star, filters, by, apply_date_filters=False)
+               .groupBy(*by, F.trunc("order_date", "month").alias("_m")).agg(F.sum("sales").alias("_s")))
     months = star.dates.select(F.trunc("date", "month").alias("_m")).distinct()
-    j = months.join(monthly, "_m", "left").withColumn("_i", F.year("_m") * 12 + F.month("_m"))
-    w = Window.orderBy("_i").rangeBetween(-2, 0)
-    out = j.select("_m", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_rolling_3m"))
+    j = _spine(months, monthly, by).join(monthly, [*by, "_m"], "left").withColumn("_i", F.year("_m") * 12 + F.month("_m"))
+    w = Window.partitionBy(*by).orderBy("_i").rangeBetween(-2, 0)
+    out = j.select(*by, "_m", measures.dbl(F.coalesce(F.sum("_s").over(w), F.lit(0))).alias("sales_rolling_3m"))
     out = _date_filter_after(out, "_m", filters)
-    return out.orderBy("_m").select(cal.year_month_label(F.col("_m")).alias("year_month"), "sales_rolling_3m")
+    return out.orderBy(*by, "_m").select(*by, cal.year_month_label(F.col("_m")).alias("year_month"), "sales_rolling_3m")
 
 
 SALES_ROLLING_3M_SQL = """
