@@ -124,11 +124,11 @@ def _check(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 near.append(shared >= least * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(near, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+            yield batch.select(["a", "b", "root_a", "root_b"]).filter(pa.array(near, pa.bool_()))
     return run
 
 
@@ -156,9 +156,10 @@ def shared_bands(signed: DataFrame) -> DataFrame:
 def candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs ``a`` < ``b`` to check: documents that share a band but aren't linked yet.
 
-    ``members`` has ``doc``, ``band`` and ``root``, the component known so far.
-    In each band, documents outside the largest component are compared with a
-    few members of it and, after the first turn, with a few of each other.
+    ``members`` has ``doc``, ``band`` and ``root``, the component known so far;
+    the roots of a pair come with it. In each band, documents outside the
+    largest component are compared with a few members of it and, after the
+    first turn, with a few of each other.
     """
     large, rest = (1, 0) if turn == 0 else (4, 1)
     most = (members.groupBy("band", "root").agg(F.count("*").alias("n"))
@@ -172,8 +173,10 @@ def candidates(members: DataFrame, turn: int) -> DataFrame:
     centres = members.groupBy("band").agg(F.array_distinct(F.array_compact(F.array(
         *[pick(True, i) for i in range(large)], *[pick(False, i) for i in range(rest)]))).alias("centres"))
     pairs = members.where(~F.col("inside")).join(centres, "band").select(
-        "doc", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre"))
-    return (pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct())
+        "doc", "root", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre"))
+    ends = F.array_sort(F.array(F.struct("doc", "root"), F.col("centre")))
+    return pairs.select(ends[0]["doc"].alias("a"), ends[1]["doc"].alias("b"),
+                        ends[0]["root"].alias("root_a"), ends[1]["root"].alias("root_b")).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
@@ -187,8 +190,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     Documents meet where a band of their signatures agrees. A band's documents
     are compared with a few of them, chosen by a hash, not all with each other.
     This is repeated for bands with unlinked documents until a turn finds no
-    further link in them, so a large group costs a few comparisons for each document
-    and none is cut short.
+    further link in them, so a large group costs a few comparisons for each
+    document and none is cut short.
 
     Texts without words, null ones included, are copies of each other. A null
     id counts as the smallest. Repeated rows get equal results.
@@ -200,33 +203,37 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     bands = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "bands")
     sets = stored(texts.join(bands.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
                   .dropDuplicates(["doc"]), "shingles")
+    roots = bands.select("doc").distinct().withColumn("root", F.col("doc"))
     members = bands.withColumn("root", F.col("doc"))
     links, turn = None, 0
     while True:
         pairs = candidates(members, turn)
         found = stored(
             pairs.join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b").select("a", "b", "x", "y")
-            .mapInArrow(_check(similarity), "a long, b long"), "near")
+            .join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b")
+            .select("a", "b", "root_a", "root_b", "x", "y")
+            .mapInArrow(_check(similarity), "a long, b long, root_a long, root_b long"), "near")
         turn += 1
         if found.isEmpty():
             if turn == 1:
                 continue
             break
         links = found if links is None else links.union(found)
-        roots = components(links)
+        merged = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        roots = stored(roots.join(merged.withColumnRenamed("root", "joined"), F.col("root") == F.col("node"), "left")
+                       .select("doc", F.coalesce("joined", "root").alias("root")), "roots")
         members = bands
         if turn > 1:  # a band where nothing new was linked has settled
             moved = found.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
             members = bands.join(bands.join(moved, "doc").select("band").distinct(), "band")
-        members = stored(members.join(roots, F.col("doc") == F.col("node"), "left")
-                         .select("doc", "band", F.coalesce("root", "doc").alias("root")), "bands")
+        members = stored(members.join(roots, "doc").select("doc", "band", "root"), "bands")
     out = signed.join(same.select("content", "words", F.col("first.doc").alias("same")), ["content", "words"]).select("doc", "same")
     if links is None:
         out = out.withColumns({"root": F.col("same"), "links": F.lit(0).cast("long")})
     else:
         degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        out = (out.join(roots.join(degree, "node"), F.col("same") == F.col("node"), "left")
+        known = roots.join(degree, F.col("doc") == F.col("node")).select("node", "root", "links")
+        out = (out.join(known, F.col("same") == F.col("node"), "left")
                .select("doc", "same", F.coalesce("root", "same").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
     return out.select(id_of("doc").alias("doc_id"), id_of("root").alias("class_id"), id_of("same").alias("same_text"), "links")
 
