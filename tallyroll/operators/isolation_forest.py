@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) fitted and applied with Spark.
 
-Fitting: a Bernoulli pool of at most a few tens of thousands of rows is drawn
-from the data (its size is fixed by the number of trees and the per-tree
+Fitting: a hashed pool of some tens of thousands of rows is drawn from all the
+data (its size is fixed by the number of trees and the per-tree
 sample, not by the data), and each tree draws its own sample of 256 rows
 without replacement from that pool. Trees are grown in parallel tasks, one
 group of tree ids per task, with NumPy. A tree is a handful of flat arrays
@@ -98,17 +98,21 @@ _TREE_SCHEMA = T.StructType([T.StructField("tree", T.IntegerType()),
 
 def fit_forest(df: DataFrame, features: Sequence[str], n_trees: int = N_TREES, sample_size: int = SAMPLE_SIZE,
                seed: int = 42) -> tuple[list[dict[str, np.ndarray]], int]:
-    """Grow the forest; returns the trees and the per-tree sample size used."""
+    """Grow the forest; returns the trees and the per-tree sample size used.
+
+    A hash of the whole row decides which rows are in the pool, so ``df``
+    should carry a key beside the features; the forest then doesn't depend on
+    partitioning.
+    """
     spark = df.sparkSession
-    feats = df.select(*[F.col(c).cast("double").alias(c) for c in features]).dropna()
+    feats = df.select(F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(2 ** 32)).alias("_draw"),
+                      *[F.col(c).cast("double").alias(c) for c in features]).dropna()
     n = feats.count()
     if n == 0:
         raise ValueError("no rows to fit an isolation forest on")
     pool_size = n_trees * sample_size * POOL_FACTOR
-    fraction = min(1.0, pool_size / n)
-    pool = np.array(feats.sample(False, fraction, seed).limit(2 * pool_size).collect(), dtype=np.float64)
-    if len(pool) < min(n, sample_size):
-        pool = np.array(feats.limit(sample_size).collect(), dtype=np.float64)
+    share = int(min(1.0, pool_size / n) * 2 ** 32)
+    pool = np.array(sorted(feats.where(F.col("_draw") < share).collect()), dtype=np.float64)[:, 1:]
     psi = min(sample_size, len(pool))
     height = int(math.ceil(math.log2(max(psi, 2))))
 

@@ -7,6 +7,8 @@
   imputed age), which is why the customer dimension needs a survivor rule.
 * ``product_price_drift``: products sold at more than one unit price on the
   clean lines (capped or inflated prices), with the price range.
+* ``raw_extract_null_profile``: nulls per extract column before and after the
+  cleaning job fills gaps.
 * ``csv_round_trip``: write the extract as CSV and read it back with the
   declared schema, keeping padding, to prove the text sink and source lose
   nothing.
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyroll.functions.text import strip_space
+from tallyroll.operators.materialize import checkpointed
+from tallyroll.plans import cleaning
 from tallyroll.sources import tables
 from tallyroll.sources.files import read_raw_csv, write_csv
 from tallyroll.sources.schemas import RAW_COLUMNS
@@ -126,3 +130,34 @@ def product_price_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 def csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyroll.session import scratch_path
     return csv_round_trip(tables.raw_order_lines(spark, folder), scratch_path(spark, "csv_round_trip"))
+
+
+def raw_extract_null_profile(raw: DataFrame) -> DataFrame:
+    """Nulls per extract column over the standardised rows and again after imputation."""
+    std = checkpointed(cleaning.standardise_extract_text(cleaning.parse_and_dedupe(raw)))
+
+    def nulls(df: DataFrame) -> DataFrame:
+        counts = df.agg(F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS])
+        return counts.unpivot("rows", RAW_COLUMNS, "column_name", "nulls")
+
+    before = nulls(std).withColumnRenamed("nulls", "nulls_before")
+    after = nulls(cleaning.impute_extract_gaps(std)).select("column_name", F.col("nulls").alias("nulls_after"))
+    return before.join(after, "column_name").select("column_name", "nulls_before", "nulls_after", "rows")
+
+
+def _null_counts_sql(source: str) -> str:
+    return "SELECT " + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in RAW_COLUMNS) + f" FROM ({source})"
+
+
+RAW_EXTRACT_NULL_PROFILE_SQL = f"""
+WITH b AS ({_null_counts_sql(cleaning.STANDARDISE_EXTRACT_TEXT_SQL)}),
+a AS ({_null_counts_sql(cleaning.IMPUTE_EXTRACT_GAPS_PUBLIC_SQL)}),
+n AS (SELECT count(*) AS rows FROM ({cleaning.DEDUPE_EXTRACT_LINES_SQL}))
+SELECT column_name, nulls_before, nulls_after, rows
+FROM (UNPIVOT b ON COLUMNS(*) INTO NAME column_name VALUE nulls_before)
+JOIN (UNPIVOT a ON COLUMNS(*) INTO NAME column_name VALUE nulls_after) USING (column_name), n
+"""
+
+
+def raw_extract_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_extract_null_profile(tables.raw_order_lines_ordered(spark, folder))

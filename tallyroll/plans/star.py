@@ -116,12 +116,17 @@ def write_star(star: Star, path: str) -> Star:
     write_table(star.customers, f"{out}/dim_customer")
     write_table(star.products, f"{out}/dim_product")
     write_table(star.dates.coalesce(1), f"{out}/dim_date")
-    written = Star(*(spark.read.parquet(f"{out}/{n}")
-                     for n in ("fact_sales", "dim_customer", "dim_product", "dim_date")))
+    written = read_star(spark, out)
     check_star_keys(written)
     return written
 
 
+def read_star(spark: SparkSession, path: str) -> Star:
+    """Load a star that :func:`write_star` wrote, for any of the measures below."""
+    return Star(*(spark.read.parquet(f"{path.rstrip('/')}/{n}")
+                  for n in ("fact_sales", "dim_customer", "dim_product", "dim_date")))
+
+
 class StarKeyError(ValueError):
     """A fact key is missing from, or repeated in, its dimension."""
 
