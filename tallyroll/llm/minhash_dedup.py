@@ -6,7 +6,8 @@ spans; a coordinate's signature is the dart that lands earliest. Two documents
 agree in a coordinate with a probability equal to their weighted Jaccard
 similarity, and the work is about one dart for each element rather than one
 hash for each element and coordinate. Bands of coordinates bring candidates
-together, and every link is checked exactly before it counts.
+together, and every link is checked exactly before it counts. Bands in which
+several groups remain are closed by a join on rare shingles that misses no link.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from tallyroll.llm.hashing import BASE, Runs, chunks, encode, mix, split_words
 BANDS, ROWS = 20, 4
 WORDS = 5
 SIMILARITY = 0.8
-#: Documents that share a band with more others than this must agree in a second band too.
+#: Documents that share a band with more others than this are first compared where they agree in a second band too.
 CROWD = 8
 SECOND = 3
+#: Texts whose shingles are counted to tell rare ones from common ones, and common ones that are kept.
+COUNTED, COMMON = 20_000, 1 << 18
 
 
 def elements(hashes: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,24 +136,87 @@ def _check(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """Each ``doc`` with every ``band`` that it shares with another document.
+    """Each ``doc`` with every ``band`` that it shares with others, the number ``n`` of all that do and the ``next`` bands if they are many."""
+    following = F.concat("bands", F.slice("bands", 1, SECOND))
+    each = signed.select("doc", F.explode(F.transform("bands", lambda b, i: F.struct(
+        b.alias("band"), F.slice(following, i + 2, SECOND).alias("next")))).alias("x")).select("doc", "x.*")
+    sizes = each.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    return each.join(sizes, "band").select("doc", "band", "n", F.when(F.col("n") > CROWD, F.col("next")).alias("next"))
+
+
+def likely_bands(shared: DataFrame) -> DataFrame:
+    """The bands in which most links are found with few comparisons.
 
     A phrase that very many texts have makes crowded bands of texts that are
     not alike. There, each of the next ``SECOND`` bands is added to the key in
-    turn, on which near-copies still agree and the others hardly ever.
+    turn, on which near-copies mostly agree and the others hardly ever.
     """
-    following = F.concat("bands", F.slice("bands", 1, SECOND))
-    each = signed.select("doc", F.explode(F.transform("bands", lambda b, i: F.struct(
-        b.alias("band"), F.slice(following, i + 2, SECOND).alias("next")))).alias("x")).select("doc", "x.*")
+    crowded = stored(shared.where(F.col("n") > CROWD).select(
+        "doc", F.explode(F.transform("next", lambda x: F.xxhash64("band", x))).alias("band")), "crowded-bands")
+    met = crowded.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    return shared.where(F.col("n") <= CROWD).select("doc", "band").union(crowded.join(met, "band").select("doc", "band"))
+
+
+def _each_element(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32).astype(np.int64))], ["element"])
+
 
-    def meet(keys: DataFrame) -> DataFrame:
-        return keys.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+def common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Elements that several of about ``COUNTED`` texts have, sorted, and their counts."""
+    share = COUNTED / max(sets.count(), 1)
+    some = sets.where(F.xxhash64("doc") / 2.0 ** 64 + 0.5 < share).select("elements")
+    counts = (some.mapInArrow(_each_element, "element long").groupBy("element").agg(F.count("*").alias("n"))
+              .where(F.col("n") > 1).orderBy(F.desc("n"), "element").limit(COMMON).toPandas().sort_values("element"))
+    return counts["element"].to_numpy(np.uint32), counts["n"].to_numpy(np.int64)
 
-    sizes = stored(meet(each), "band-sizes")
-    alone = each.join(sizes.where(F.col("n") <= CROWD), "band").select("doc", "band")
-    crowded = each.join(sizes.where(F.col("n") > CROWD), "band").select("doc", F.explode(F.transform("next", lambda x: F.xxhash64("band", x))).alias("band"))
-    crowded = stored(crowded, "crowded-bands")
-    return alone.union(crowded.join(meet(crowded), "band").select("doc", "band"))
+
+def _rarest(common: np.ndarray, counts: np.ndarray, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest elements of each text: so many that a text with none of them can't be similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = [np.zeros(0, np.uint32)], []
+            for blob in batch.column("elements").to_pylist():
+                element = np.frombuffer(blob, np.uint32)
+                at = np.minimum(np.searchsorted(common, element), max(len(common) - 1, 0))
+                count = np.where(common[at] == element, counts[at], 0) if len(common) else np.zeros(len(element), np.int64)
+                found.append(element[np.lexsort((element, count))][:len(element) - int(np.ceil(least * len(element) - 1e-6)) + 1])
+                sizes.append(len(element))
+            taken = np.array([len(f) for f in found[1:]], np.int64)
+            row = np.repeat(np.arange(len(taken)), taken)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(row)), batch.column("root").take(pa.array(row)), pa.array(np.concatenate(found).astype(np.int64)),
+                 pa.array(np.array(sizes, np.int32)[row], pa.int32()), pa.array(place.astype(np.int32))], ["doc", "root", "element", "size", "place"])
+    return run
+
+
+def remaining(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different components that may still be similar enough.
+
+    Every such pair that shares a band is among them. All texts' elements are
+    put in one order, rare ones first. The first element that two similar texts
+    have in common must leave enough room after it in both, so it is among the
+    rarest of each. Pairs within one component are never formed.
+    """
+    members = stored(shared.select("doc", "band").join(roots, "doc", "left").select("doc", "band", F.coalesce("root", "doc").alias("root")), "members")
+    several = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") < F.col("high"))
+    members = members.join(several, "band", "left_semi").select("doc", "root").distinct()
+    sets = stored(members.join(sets, "doc").select("doc", "root", "elements"), "open-texts")
+    rare = stored(sets.mapInArrow(_rarest(*common_elements(sets), similarity), "doc long, root long, element long, size int, place int"), "rare-elements")
+    most = (rare.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element")
+            .agg(F.max(F.struct("n", "root"))["root"].alias("most"), F.count("*").alias("roots")).where(F.col("roots") > 1))
+    rare = stored(rare.join(most, "element").withColumn("inside", F.col("root") == F.col("most")).drop("most", "roots"), "shared-elements")
+    part = similarity / (1 + similarity)
+    room = F.col("size") - F.col("place")
+    short = rare.where(room >= 2 * part * F.col("size") - 1e-6).select([F.col(c).alias(f"{c}_x") for c in rare.columns])
+    fits = ((F.col("root_x") != F.col("root")) & (F.col("element_x") == F.col("element"))
+            & ((F.col("size_x") < F.col("size")) | ((F.col("size_x") == F.col("size")) & (F.col("doc_x") < F.col("doc"))))
+            & (F.least(F.col("size_x") - F.col("place_x"), room) >= part * (F.col("size_x") + F.col("size")) - 1e-6))
+    pairs = short.where(~F.col("inside_x")).join(rare, fits).union(short.where("inside_x").join(rare.where(~F.col("inside")), fits))
+    ends = F.array_sort(F.array(F.struct(F.col("doc_x").alias("doc"), F.col("root_x").alias("root")), F.struct("doc", "root")))
+    return pairs.select(ends[0]["doc"].alias("a"), ends[1]["doc"].alias("b"),
+                        ends[0]["root"].alias("root_a"), ends[1]["root"].alias("root_b")).distinct()
 
 
 def candidates(members: DataFrame, turn: int) -> DataFrame:
@@ -191,7 +257,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     are compared with a few of them, chosen by a hash, not all with each other.
     This is repeated for bands with unlinked documents until a turn finds no
     further link in them, so a large group costs a few comparisons for each
-    document and none is cut short.
+    document. Where a band then still has several groups, every pair across
+    them that can be similar enough is compared, so no link between documents
+    that share a band is missed, however many share it.
 
     Texts without words, null ones included, are copies of each other. A null
     id counts as the smallest. Repeated rows get equal results.
@@ -200,33 +268,43 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     texts = docs.select(key_of().alias("doc"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign(words, BANDS, ROWS), "doc long, content long, words long, bands array<long>"), "signatures")
     same = signed.groupBy("content", "words").agg(F.min(F.struct("doc", "bands")).alias("first"))
-    bands = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "bands")
-    sets = stored(texts.join(bands.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
+    shared = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "shared-bands")
+    bands = stored(likely_bands(shared), "bands")
+    sets = stored(texts.join(shared.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
                   .dropDuplicates(["doc"]), "shingles")
-    roots = bands.select("doc").distinct().withColumn("root", F.col("doc"))
+    roots = shared.select("doc").distinct().withColumn("root", F.col("doc"))
     members = bands.withColumn("root", F.col("doc"))
     links, turn = None, 0
-    while True:
-        pairs = candidates(members, turn)
-        found = stored(
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(
             pairs.join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b")
             .select("a", "b", "root_a", "root_b", "x", "y")
             .mapInArrow(_check(similarity), "a long, b long, root_a long, root_b long"), "near")
+
+    def merged(found: DataFrame) -> DataFrame:
+        joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).withColumnRenamed("root", "joined")
+        return stored(roots.join(joined, F.col("root") == F.col("node"), "left").select("doc", F.coalesce("joined", "root").alias("root")), "roots")
+
+    while True:
+        found = linked(candidates(members, turn))
         turn += 1
         if found.isEmpty():
             if turn == 1:
                 continue
             break
         links = found if links is None else links.union(found)
-        merged = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        roots = stored(roots.join(merged.withColumnRenamed("root", "joined"), F.col("root") == F.col("node"), "left")
-                       .select("doc", F.coalesce("joined", "root").alias("root")), "roots")
+        roots = merged(found)
         members = bands
         if turn > 1:  # a band where nothing new was linked has settled
             moved = found.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
             members = bands.join(bands.join(moved, "doc").select("band").distinct(), "band")
         members = stored(members.join(roots, "doc").select("doc", "band", "root"), "bands")
+    found = linked(remaining(shared, roots, sets, similarity))
+    if not found.isEmpty():
+        links = found if links is None else links.union(found)
+        roots = merged(found)
     out = signed.join(same.select("content", "words", F.col("first.doc").alias("same")), ["content", "words"]).select("doc", "same")
     if links is None:
         out = out.withColumns({"root": F.col("same"), "links": F.lit(0).cast("long")})

@@ -128,6 +128,16 @@ def test_near_copies(spark, rows):
     assert got[2] == (0, 0) and got[66 + 3][0] == 13
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    template = [f"t{i}" for i in range(173)]
+    made = []
+    for i in range(300):  # texts 2n and 2n + 1 are near-copies, all others are at about 0.76
+        own = [f"own{i // 2}-{k}" for k in range(10)]
+        made.append((i, " ".join(template + own + [f"end{i}-{k}" for k in range(17)])))
+    got = by_id(near_copies(spark.createDataFrame(made, "doc_id long, text string")), "class_id")
+    assert got == {i: (i - i % 2,) for i in range(300)}
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"b{i}" for i in range(40))
     changed = item.replace("b20", "zz")
