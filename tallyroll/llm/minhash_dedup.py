@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.llm.components import components
-from tallyroll.llm.frames import id_of, key_of, read, stored
+from tallyroll.llm.frames import keyed, read, stored, with_ids
 from tallyroll.llm.hashing import BASE, Runs, chunks, encode, mix, split_words
 
 BANDS, ROWS = 20, 4
@@ -262,10 +262,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     that share a band is missed, however many share it.
 
     Texts without words, null ones included, are copies of each other. A null
-    id counts as the smallest. Repeated rows get equal results.
+    id counts as the smallest. Rows with equal id and text get equal results.
     """
     spark = docs.sparkSession
-    texts = docs.select(key_of().alias("doc"), F.col("text").cast("string").alias("text"))
+    texts, names = keyed(docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    texts = texts.select("doc", "text")
     signed = stored(texts.mapInArrow(_sign(words, BANDS, ROWS), "doc long, content long, words long, bands array<long>"), "signatures")
     same = signed.groupBy("content", "words").agg(F.min(F.struct("doc", "bands")).alias("first"))
     shared = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "shared-bands")
@@ -313,7 +314,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
         known = roots.join(degree, F.col("doc") == F.col("node")).select("node", "root", "links")
         out = (out.join(known, F.col("same") == F.col("node"), "left")
                .select("doc", "same", F.coalesce("root", "same").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
-    return out.select(id_of("doc").alias("doc_id"), id_of("root").alias("class_id"), id_of("same").alias("same_text"), "links")
+    return with_ids(out, names, doc="doc_id", root="class_id", same="same_text").select("doc_id", "class_id", "same_text", "links")
 
 
 def minhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

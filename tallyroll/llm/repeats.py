@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.frames import key_of, partitions, stored
+from tallyroll.llm.frames import partitions, stored
 from tallyroll.llm.hashing import BYTE_SYMBOLS, Runs, chunks, encode, mix, split_words
 
 ANCHOR = np.dtype([("anchor", "u8"), ("block", "u8"), ("doc", "i8"), ("pos", "i4"), ("lo", "i2"), ("hi", "i2")])
@@ -224,7 +224,7 @@ def _compare(spec: Windows, compare: Compare) -> Callable[[Iterator[pa.RecordBat
 def repeated_spans(docs: DataFrame, spec: Windows, compare: Compare) -> DataFrame:
     """Per document: its key, text and the spans covered by windows that occurred earlier.
 
-    ``docs`` needs ``doc_id`` and ``text``. Returns ``doc``, ``text`` and
+    ``docs`` needs ``doc``, a key as by ``frames.keyed``, and ``text``. Returns ``doc``, ``text`` and
     ``spans``, an array of (start, end) in symbols that may overlap, null
     where nothing repeats. ``compare`` gets contexts of anchors whose blocks
     differ, ordered by document and position, and returns, by row and distance
@@ -232,7 +232,7 @@ def repeated_spans(docs: DataFrame, spec: Windows, compare: Compare) -> DataFram
     """
     spark = docs.sparkSession
     n = partitions(spark)
-    texts = docs.select(key_of().alias("doc"), F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc", F.col("text").cast("string").alias("text"))
     found = stored(
         texts.mapInArrow(_scan(spec, 16 * n), "bucket int, known boolean, rows binary")
         .repartition(n, "bucket").mapInArrow(_meet(spec.across), FOUND), "repeat-anchors")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.frames import id_of, read
+from tallyroll.llm.frames import keyed, read, with_ids
 from tallyroll.llm.hashing import BASE, encode, mix
 from tallyroll.llm.repeats import Windows, covered, earlier_windows, repeated_spans
 
@@ -65,12 +65,14 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, seed: int = 4) ->
     cross documents and are judged on the input. Returns doc_id, n_words,
     n_removed and kept, the remaining words joined by single spaces.
 
-    A null text has no words; a null id is below all others. Ids name
-    documents, so repeated rows of one document get equal results and don't
-    remove each other. Other columns are ignored.
+    A null text has no words; a null id is below all others. Rows with equal
+    id and text are one document: they get equal results and don't remove each
+    other. Other texts under the same id, or without one, are documents of
+    their own. Other columns are ignored.
     """
-    spans = repeated_spans(docs, Windows(words, seed, words=True, across=True), extended_matches)
-    return spans.mapInArrow(_cut, RESULT).select(id_of("doc").alias("doc_id"), "n_words", "n_removed", "kept")
+    texts, names = keyed(docs.select("doc_id", "text"))
+    spans = repeated_spans(texts, Windows(words, seed, words=True, across=True), extended_matches)
+    return with_ids(spans.mapInArrow(_cut, RESULT), names, doc="doc_id").select("doc_id", "n_words", "n_removed", "kept")
 
 
 def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

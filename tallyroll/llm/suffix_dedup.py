@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.frames import id_of, read
+from tallyroll.llm.frames import keyed, read, with_ids
 from tallyroll.llm.hashing import encode
 from tallyroll.llm.repeats import Windows, covered, earlier_windows, repeated_spans
 
@@ -80,12 +80,14 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, seed: int = 36) ->
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept, the remaining bytes, which may cut a character in two.
 
-    A null text counts as empty; a null id is below all others. Ids name
-    documents: repeated rows of one document get equal results and don't count
-    as copies of each other. Other columns are ignored.
+    A null text counts as empty; a null id is below all others. Rows with equal
+    id and text are one document: they get equal results and don't count as
+    copies of each other. Other texts under the same id, or without one, are
+    documents of their own. Other columns are ignored.
     """
-    spans = repeated_spans(docs, Windows(width, seed, words=False, across=False), repeated_intervals)
-    return spans.mapInArrow(_cut, RESULT).select(id_of("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    texts, names = keyed(docs.select("doc_id", "text"))
+    spans = repeated_spans(texts, Windows(width, seed, words=False, across=False), repeated_intervals)
+    return with_ids(spans.mapInArrow(_cut, RESULT), names, doc="doc_id").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def suffix_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

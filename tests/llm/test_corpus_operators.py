@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_documents, keep_one_of_near_copies
 from tallyroll.llm.decontamination import benchmark_matches
 from tallyroll.llm.line_dedup import drop_common_lines
 from tallyroll.llm.minhash_dedup import near_copies
@@ -149,6 +150,24 @@ def test_benchmark_passages(spark):
         assert got == {(1, 7): (1.0, 3), (2, 7): (pytest.approx(31 / 41), 0)}
 
 
+def test_texts_without_an_id_of_their_own(spark):
+    one, two, quote = (" ".join(f"{c}{i}" for i in range(60)) for c in "abq")
+    made = [(None, one), (None, f"{two} {one}"), (None, quote), (5, two), (5, "short"), (5, "short")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    texts = lambda df: sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
+    alone = sorted({(i or 0, t) for i, t in made})
+    assert texts(keep_one_of_near_copies(spark, docs, "")) == alone
+    folder = scratch_path(spark, "reused-ids")
+    spark.createDataFrame([(1, quote)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert texts(drop_benchmark_documents(spark, docs, folder)) == sorted((i or 0, t) for i, t in made if t != quote)
+    for operator, size in ((remove_repeated_bytes, len), (remove_repeated_passages, lambda t: len(t.split()))):
+        got = operator(docs).collect()
+        kept = sorted((r["doc_id"] or 0, r[1] - r["n_removed"]) for r in got)
+        assert sorted((r["doc_id"] or 0, r[1]) for r in got) == sorted((i or 0, size(t)) for i, t in made)
+        assert (0, size(quote)) in kept and kept.count((5, size("short"))) == 2
+        assert sum(r["n_removed"] for r in got) >= size(one) + size(two) - 1
+
+
 def test_personal_data(spark):
     # Addresses, numbers and tokens are made up for the test.
     made = [(1, "é me.x@mail.example.com or 10.0.0.256, 10.0.0.25"), (2, "card 4111 1111 1111 1111 call +1 (555) 010-9999"), (3, None)]
