@@ -27,6 +27,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Runs of at least eight characters, a digit among them: what could be an identifier.
 INSTANCE = r"(?<![A-Za-z0-9._%+@/=-])(?=[A-Za-z._%+@/=-]*+[0-9])[A-Za-z0-9._%+@/=-]{8,}+"
+#: In front of a known entity: what an identifier there would take in, or what ends with the identifier before it.
+JOINED = r"[A-Za-z0-9._%+@/=-]++$"
+PASSED = rf"(?s)^.*{INSTANCE}"
 #: Seeds beside the four kinds: digests and keys in hexadecimal.
 CREDENTIAL = r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 #: The last three pieces of text in front of an instance.
@@ -111,12 +114,15 @@ def find_personal_data(docs: DataFrame, turns: int = 3, support: int = 5, confid
                        F.coalesce(F.when(number, spans(F.col("text"), INSTANCE)), F.array().cast(nothing)).alias("instances"))
     rows = stored(rows, "entities")
     bases = F.concat(*KINDS)
-    uses = (rows.where(F.size("instances") > 0).select("key", bases.alias("bases"), F.explode("instances").alias("x"))
-            .select("key", "x.start", "x.end", "x.value", F.lower(F.regexp_extract("x.before", CONTEXT, 0)).alias("pattern"),
-                    F.exists("bases", lambda b: (b["start"] < F.col("x.end")) & (F.col("x.start") < b["end"])).alias("base"))
-            .withColumn("seed", F.col("base") | F.col("value").rlike(CREDENTIAL)))
+    context = lambda before: F.lower(F.regexp_extract(before, CONTEXT, 0)).alias("pattern")
+    seeds = rows.select(F.explode(bases).alias("x")).select(
+        context(F.regexp_replace(F.regexp_replace("x.before", JOINED, ""), PASSED, "")), "x.value", F.lit(True).alias("seed"))
+    unknown = F.filter("instances", lambda x: ~F.exists("bases", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    unknown = (rows.where(F.size("instances") > 0).select("key", "instances", bases.alias("bases")).select("key", F.explode(unknown).alias("x"))
+               .select("key", "x.start", "x.end", "x.value", context(F.col("x.before")), F.col("x.value").rlike(CREDENTIAL).alias("seed")))
+    uses = seeds.union(unknown.select("pattern", "value", "seed"))
     patterns = reliable_patterns(uses.where(F.col("pattern") != ""), turns, support, confidence)
-    learned = uses.where(~F.col("base")).join(patterns, "pattern").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned"))
+    learned = unknown.join(patterns, "pattern").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned"))
     return rows.join(learned, "key", "left").select(
         "doc_id", *KINDS, F.coalesce("learned", F.array().cast("array<struct<start:int,end:int>>")).alias("learned"))
 

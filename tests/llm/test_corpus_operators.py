@@ -179,6 +179,17 @@ def test_personal_data(spark):
     assert at(got[40]["learned"]) == [(9, 22)] and got[3]["email"] == [] and got[3]["learned"] == []
 
 
+def test_known_entities_of_any_form_teach_their_context(spark):
+    # Addresses, numbers and the identifier are made up for the test.
+    names = [f"{a}.{b}@example.com" for a in ("ann", "bo", "cy", "di", "ed") for b in ("ash", "elm", "fir", "oak")]
+    known = {"write to": names, "please call": [f"+1 555 010 {i}" for i in range(1000, 1020)], "seen at": [f"1.2.3.{i}" for i in range(20)]}
+    made = [(f"so {front} {value} today",) for front, values in known.items() for value in values]
+    made += [(f"so {front} Member-77-x today",) for front in (*known, "nothing of")]
+    docs = spark.createDataFrame(made, "text string").withColumn("doc_id", F.monotonically_increasing_id())
+    got = [r["learned"] for r in find_personal_data(docs).orderBy("doc_id").collect()]
+    assert [[(x["start"], x["end"]) for x in found] for found in got] == [[]] * 60 + [[(12, 23)], [(15, 26)], [(11, 22)], []]
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     made = [(1, "http://a/x y", page), (2, None, page), (3, "http://b", "short"), (4, "http://c", "short"), (5, "http://d", None)]
