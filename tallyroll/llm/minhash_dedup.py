@@ -29,8 +29,8 @@ SIMILARITY = 0.8
 #: Documents that share a band with more others than this are first compared where they agree in a second band too.
 CROWD = 8
 SECOND = 3
-#: Texts whose shingles are counted to tell rare ones from common ones, and common ones that are kept.
-COUNTED, COMMON = 20_000, 1 << 18
+#: Texts whose shingles are counted to tell rare ones from common ones, and the most common ones that the driver gets.
+COUNTED, COMMON = 20_000, 1 << 16
 
 
 def elements(hashes: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +163,22 @@ def _each_element(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Elements that several of about ``COUNTED`` texts have, sorted, and their counts."""
+    """The ``COMMON`` elements at most that most of about ``COUNTED`` texts have, sorted, and their counts.
+
+    They only say which elements count as rare. Any order that all texts share
+    finds the same pairs.
+    """
     share = COUNTED / max(sets.count(), 1)
     some = sets.where(F.xxhash64("doc") / 2.0 ** 64 + 0.5 < share).select("elements")
-    counts = (some.mapInArrow(_each_element, "element long").groupBy("element").agg(F.count("*").alias("n"))
-              .where(F.col("n") > 1).orderBy(F.desc("n"), "element").limit(COMMON).toPandas().sort_values("element"))
-    return counts["element"].to_numpy(np.uint32), counts["n"].to_numpy(np.int64)
+    counts = stored(some.mapInArrow(_each_element, "element long").groupBy("element").agg(F.count("*").alias("n")).where(F.col("n") > 1), "element-counts")
+    least, kept = 2, 0
+    for r in sorted(counts.groupBy("n").agg(F.count("*").alias("elements")).collect(), reverse=True):
+        kept += r["elements"]
+        if kept > COMMON:
+            least = r["n"] + 1
+            break
+    common = counts.where(F.col("n") >= least).toArrow().sort_by("element")
+    return common["element"].to_numpy().astype(np.uint32), common["n"].to_numpy()
 
 
 def _rarest(common: np.ndarray, counts: np.ndarray, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
