@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyroll.session import scratch_path
 
 WHITESPACE = " \t\n\x0b\f\r"
-NULL_ID = -(2 ** 63)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,15 +35,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def key_of(column: str = "doc_id") -> Column:
-    """The id as a join key: null ids share one key below all others."""
-    return F.coalesce(F.col(column).cast("long"), F.lit(NULL_ID))
-
-
-def id_of(key: str) -> Column:
-    return F.when(F.col(key) != NULL_ID, F.col(key))
-
-
 def keyed(docs: DataFrame, key: str = "doc") -> tuple[DataFrame, DataFrame | None]:
     """``docs`` with a long column ``key`` that tells documents apart, and the ``doc_id`` of each key.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm.frames import WHITESPACE, free_name, key_of, read
+from tallyroll.llm.frames import WHITESPACE, free_name, keyed, let, read
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -21,11 +21,20 @@ def line_hash(line: Column) -> Column:
 
 
 def common_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFrame:
-    """Per document key ``doc``, the hashes ``common`` of its lines that at least ``min_docs`` documents have."""
-    lines = docs.select(key_of().alias("doc"), F.explode(F.split("text", "\n")).alias("line"))
-    hashes = lines.where(F.length(line_key(F.col("line"))) >= min_chars).select("doc", line_hash(F.col("line")).alias("hash")).distinct()
-    shared = hashes.groupBy("hash").count().where(F.col("count") >= min_docs).select("hash")
-    return hashes.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("common"))
+    """Per ``doc``, the positions ``common`` (from 0, ascending) of its lines that at least ``min_docs`` documents have."""
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = (lines.where(F.length(line_key(F.col("line"))) >= min_chars)
+             .groupBy("doc", line_hash(F.col("line")).alias("hash")).agg(F.collect_list("at").alias("at")))
+    shared = lines.groupBy("hash").count().where(F.col("count") >= min_docs).select("hash")
+    return lines.join(shared, "hash").groupBy("doc").agg(F.array_sort(F.flatten(F.collect_list("at"))).alias("common"))
+
+
+def without(items: Column, dropped: Column) -> Column:
+    """``items`` without those at the positions ``dropped``: what lies between them, piece by piece."""
+    def piece(end: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(dropped, i - 1) + 1)
+        return F.slice(items, start + 1, end - start)
+    return F.flatten(F.transform(F.concat(dropped, F.array(F.size(items))), piece))
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
@@ -36,19 +45,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     feeds. All columns of ``docs`` stay, and a struct ``lines`` (underscores in
     front if that name is taken) gets ``total`` and ``dropped``.
 
-    A null or empty text is one empty line and becomes an empty text. Rows
-    that share a ``doc_id``, or have none, count as one document.
+    A null or empty text is one empty line and becomes an empty text. Rows with
+    equal id and text are one document; other texts under the same id, or
+    without one, are documents of their own. The work on a text grows in
+    proportion to its lines.
     """
     lines, key, common = (free_name(docs, n) for n in ("lines", "line_doc", "line_common"))
-    found = common_lines(docs, min_docs, min_chars).withColumnsRenamed({"doc": key, "common": common})
+    rows, names = keyed(docs, key)
+    counted = rows.select(F.col(key).alias("doc"), F.col("text").cast("string").alias("text"))
+    found = common_lines(counted if names is None else counted.dropDuplicates(["doc"]), min_docs, min_chars).withColumnsRenamed({"doc": key, "common": common})
     split = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    kept = F.when(F.col(common).isNull(), split).otherwise(
-        F.filter(split, lambda x: ~F.array_contains(F.col(common), line_hash(x))))
-    return (docs.withColumn(key, key_of()).join(found, key, "left")
-            .withColumn(common, kept)
+    kept = F.when(F.col(common).isNull(), split).otherwise(let(split, lambda x: without(x, F.col(common))))
+    return (rows.join(found, key, "left")
             .withColumn(lines, F.struct(F.size(split).cast("long").alias("total"),
-                                        (F.size(split) - F.size(common)).cast("long").alias("dropped")))
-            .withColumn("text", F.array_join(common, "\n"))
+                                        F.coalesce(F.size(common), F.lit(0)).cast("long").alias("dropped")))
+            .withColumn("text", F.array_join(kept, "\n"))
             .select(*docs.columns, lines))
 
 

@@ -88,8 +88,9 @@ def mix(docs: DataFrame, size: Column, schedules: tuple[Schedule, ...] = CURRICU
     ``doc_id``; a source that owes more than it has starts again. The document
     at a source's target is taken in part.
 
-    A null text has size 0; such documents stay with nothing taken. Null
-    sources form one source, ordered last. Repeated rows are separate documents.
+    A null text has size 0; such documents stay with nothing taken, and a
+    source without words has the target 0. Null sources form one source,
+    ordered last. Repeated rows are separate documents.
     """
     mix_, size_, order, bucket = (free_name(docs, n) for n in ("mix", "mix_size", "mix_order", "mix_bucket"))
     rows = docs.withColumn(size_, size).withColumn(order, F.xxhash64("doc_id", F.lit(seed)))
@@ -110,7 +111,7 @@ def mix(docs: DataFrame, size: Column, schedules: tuple[Schedule, ...] = CURRICU
     owed = F.round(p["target"]).cast("long")
 
     def passes(start: Column) -> Column:
-        each = [F.struct(due((start + k * p["source_size"]) / p["target"], p["turn"], schedules).alias("position"),
+        each = [F.struct(due(F.try_divide(start + k * p["source_size"], p["target"]), p["turn"], schedules).alias("position"),
                          F.greatest(F.lit(0), F.least(n, owed - k * p["source_size"] - start)).alias("taken")) for k in range(most)]
         return F.filter(F.array(*each), lambda x: x["taken"] > 0)
 

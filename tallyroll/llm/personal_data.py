@@ -11,7 +11,7 @@ DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroll.llm.frames import let, read, stored
@@ -34,16 +34,33 @@ PASSED = rf"(?s)^.*{INSTANCE}"
 CREDENTIAL = r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 #: The last three pieces of text in front of an instance.
 CONTEXT = r"(?:[^\x20\t-\r]+[\x20\t]+){0,2}[^\x20\t-\r]*[\x20\t]*$"
+#: Longest pattern: three words of usual length, and a bound on what is kept of a text without spaces.
 CONTEXT_CHARS = 60
 
 
+#: Numbers that :func:`sums_before` adds up in one piece; appending to a longer array costs more than a new piece.
+PIECE = 128
+
+
+def _short_sums(numbers: Column) -> Column:
+    empty = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+    return F.aggregate(numbers, empty, lambda done, x: F.struct(
+        (done["total"] + x).alias("total"), F.array_append(done["before"], done["total"]).alias("before")))
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each of the whole numbers, the sum of those in front of it."""
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / PIECE)), lambda i: _short_sums(F.slice(numbers, (i * PIECE + 1).cast("int"), PIECE)))
+    long = let(pieces, lambda p: let(_short_sums(F.transform(p, lambda x: x["total"]))["before"], lambda before: F.flatten(
+        F.transform(p, lambda x, i: F.transform(x["before"], lambda b: b + F.get(before, i))))))
+    return F.when(F.size(numbers) > PIECE, long).otherwise(_short_sums(numbers)["before"])
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` with start and end in code points, and the text ``before`` each."""
+    """All matches of ``pattern`` with start and end in code points, and the last ``CONTEXT_CHARS`` characters ``before`` each."""
     def place(gaps: Column, found: Column) -> Column:
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-        starts = F.aggregate(F.arrays_zip(F.transform(gaps, lambda g: F.length(g)).alias("gap"), F.transform(found, lambda m: F.length(m)).alias("size")), empty,
-                             lambda done, x: F.struct((done["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-                                                      F.array_append(done["starts"], done["at"] + x["gap"]).alias("starts")))["starts"]
+        steps = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+        starts = let(let(steps, sums_before), lambda before: F.transform(before, lambda b, i: b + F.length(F.get(gaps, i))))
         return let(starts, lambda s: F.transform(found, lambda m, i: F.struct(
             F.get(s, i).alias("start"), (F.get(s, i) + F.length(m)).alias("end"), m.alias("value"), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"))))
     return let(F.split(text, pattern, -1), lambda gaps: let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: place(gaps, found)))
@@ -75,6 +92,19 @@ def listed(kind: str, found: Column) -> Column:
     return F.transform(found, lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
 
 
+def apart(found: DataFrame) -> DataFrame:
+    """The ``open`` spans of each ``key`` that overlap none of its other spans.
+
+    In the order of their starts, such a span begins after all earlier ones
+    have ended, and ends before the next one begins.
+    """
+    known = lambda column: F.when(~F.col("open"), F.col(column))
+    earlier = F.max(known("end")).over(Window.partitionBy("key").orderBy("start", "open").rowsBetween(Window.unboundedPreceding, 0))
+    later = F.min(known("start")).over(Window.partitionBy("key").orderBy(F.desc("start"), F.desc("open")).rowsBetween(Window.unboundedPreceding, 0))
+    found = found.withColumns({"earlier": F.coalesce(earlier, F.lit(0)), "later": F.coalesce(later, F.lit(2 ** 31 - 1))})
+    return found.where("open and earlier <= start and end <= later")
+
+
 def reliable_patterns(uses: DataFrame, turns: int, support: int, confidence: float) -> DataFrame:
     """Patterns whose instances are nearly all personal data.
 
@@ -102,7 +132,8 @@ def find_personal_data(docs: DataFrame, turns: int = 3, support: int = 5, confid
     (start, end) of identifiers that only their context gives away and that
     overlap none of the former.
 
-    A null or empty text has no spans: all arrays are empty. Repeated rows,
+    A pattern is at most the last ``CONTEXT_CHARS`` characters in front of an
+    identifier. A null or empty text has no spans: all arrays are empty. Repeated rows,
     rows that share an id and null ids are each handled by their own text.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -117,9 +148,11 @@ def find_personal_data(docs: DataFrame, turns: int = 3, support: int = 5, confid
     context = lambda before: F.lower(F.regexp_extract(before, CONTEXT, 0)).alias("pattern")
     seeds = rows.select(F.explode(bases).alias("x")).select(
         context(F.regexp_replace(F.regexp_replace("x.before", JOINED, ""), PASSED, "")), "x.value", F.lit(True).alias("seed"))
-    unknown = F.filter("instances", lambda x: ~F.exists("bases", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    unknown = (rows.where(F.size("instances") > 0).select("key", "instances", bases.alias("bases")).select("key", F.explode(unknown).alias("x"))
-               .select("key", "x.start", "x.end", "x.value", context(F.col("x.before")), F.col("x.value").rlike(CREDENTIAL).alias("seed")))
+    each = rows.where(F.size("instances") > 0).select("key", F.explode(F.concat(
+        F.transform(bases, lambda x: F.struct(F.lit(False).alias("open"), x.alias("x"))),
+        F.transform("instances", lambda x: F.struct(F.lit(True).alias("open"), x.alias("x"))))).alias("each"))
+    unknown = stored(apart(each.select("key", "each.open", "each.x.*").distinct())
+                     .select("key", "start", "end", "value", context(F.col("before")), F.col("value").rlike(CREDENTIAL).alias("seed")), "unknown-identifiers")
     uses = seeds.union(unknown.select("pattern", "value", "seed"))
     patterns = reliable_patterns(uses.where(F.col("pattern") != ""), turns, support, confidence)
     learned = unknown.join(patterns, "pattern").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned"))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,25 @@ def test_common_lines(docs, rows):
     assert any(r["lines"]["dropped"] for r in got.collect())
 
 
+def test_lines_of_documents_without_an_id(spark):
+    made = [(None, f"Menu\nown {i}\n menu ") for i in range(6)] + [(1, "menu\nx"), (1, "menu\nx"), (1, "menu\ny"), (2, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    drop = lambda least: sorted(r["text"] for r in drop_common_lines(docs, least).collect())
+    assert drop(8) == ["", *[f"own {i}" for i in range(6)], "x", "x", "y"]
+    assert drop(9) == sorted(t or "" for _, t in made)
+
+
+def test_work_on_long_texts_is_in_proportion(spark):
+    # Addresses are made up for the test.
+    made = [(i, "\n".join(f"a{k}@b.example" for k in range(40_000))) for i in range(2)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    started = time.monotonic()
+    assert [r["lines"]["dropped"] for r in drop_common_lines(docs, 2).collect()] == [40_000] * 2
+    found = find_personal_data(docs.where("doc_id = 0")).first()["email"]
+    assert len(found) == 40_000 and all(made[0][1][x["start"]:x["end"]] == x["value"] for x in found)
+    assert time.monotonic() - started < 60
+
+
 def test_quality_measures(docs, rows):
     got = judge(docs, ["doc_id", "quality"])
     assert got.columns[-1] == "_quality"
@@ -120,6 +140,12 @@ def test_mixture_reaches_targets(docs, rows):
     assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
 
 
+def test_mixture_with_a_source_without_words(spark):
+    made = [(1, "a b c", "x"), (2, None, "y"), (3, "", "y"), (4, " ", None)]
+    got = mix(spark.createDataFrame(made, "doc_id long, text string, source string"), word_count(F.col("text"))).collect()
+    assert {r["doc_id"]: (r["mix"]["target"], r["mix"]["taken"]) for r in got} == {1: (4.5, 5), 2: (0.0, 0), 3: (0.0, 0), 4: (0.0, 0)}
+
+
 def test_near_copies(spark, rows):
     words = [f"w{i}" for i in range(200)]
     near = " ".join(["other", *words[1:]])
@@ -146,10 +172,44 @@ def test_benchmark_passages(spark):
     docs = spark.createDataFrame(made, "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     for limit in (0, 1000):
-        got = {(r["doc"], r["item_id"]): (r["similarity"], r["start"]) for r in benchmark_matches(docs, items, 0.75, limit).collect()}
+        got = {(r["doc_id"], r["item_id"]): (r["similarity"], r["start"]) for r in benchmark_matches(docs, items, 0.75, limit).collect()}
         assert got == {(1, 7): (1.0, 3), (2, 7): (pytest.approx(31 / 41), 0)}
 
 
+def test_benchmark_matches_are_all_found(spark):
+    """Against every window of every document, shorter ones at its end included, with changed words, repeated rows and shared or missing ids."""
+    rng = random.Random(8)
+    some = lambda n: [f"w{rng.randint(0, 300)}" for _ in range(n)]
+    quotes = [some(n) for n in (20, 20, 31, 31, 31, 47)]
+    items = [(None, quotes[0]), (1, quotes[1]), (1, quotes[2]), (2, quotes[3]), (3, quotes[4]), (4, quotes[5] + quotes[5][:8])]
+    made = []
+    for i in range(120):
+        text = list(quotes[i % 6])
+        for at in rng.sample(range(len(text)), i // 6 % 4):
+            text[at] = "changed"
+        made.append((None if i % 10 == 0 else i - i % 3, " ".join(some(i % 50) + text + some(i % 7))))
+    made += made[:30] + [(500, " ".join(quotes[0] * 3))]
+
+    def shingles(words):
+        return collections.Counter(zip(*[words[i:] for i in range(5)]))
+
+    expected = {}
+    for doc, text in set(made):
+        words = text.split()
+        for item, quote in items:
+            known = shingles(quote)
+            for at in range(len(words)):
+                seen = shingles(words[at:at + len(quote)])
+                like = (seen & known).total() / max((seen | known).total(), 1)
+                if like >= 0.8:
+                    expected[doc, text, item] = max(like, expected.get((doc, text, item), 0))
+    got = benchmark_matches(spark.createDataFrame(made, "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(q)) for i, q in items], "item_id long, text string")).collect()
+    key = lambda doc, item, like: (doc or -1, item or -1, round(like, 9))
+    assert len(expected) > 30
+    assert sorted(key(r["doc_id"], r["item_id"], r["similarity"]) for r in got) == sorted(key(d, i, like) for (d, _, i), like in expected.items())
+
+
 def test_texts_without_an_id_of_their_own(spark):
     one, two, quote = (" ".join(f"{c}{i}" for i in range(60)) for c in "abq")
     made = [(None, one), (None, f"{two} {one}"), (None, quote), (5, two), (5, "short"), (5, "short")]
