@@ -31,6 +31,8 @@ CROWD = 8
 SECOND = 3
 #: Texts whose shingles are counted to tell rare ones from common ones, and the most common ones that the driver gets.
 COUNTED, COMMON = 20_000, 1 << 16
+#: Ids of documents (about 40 bytes each) that are sent to every executor to pick their texts; more of them are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def elements(hashes: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -281,7 +283,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     same = signed.groupBy("content", "words").agg(F.min(F.struct("doc", "bands")).alias("first"))
     shared = stored(shared_bands(same.where(F.col("words") > 0).select("first.doc", "first.bands")), "shared-bands")
     bands = stored(likely_bands(shared), "bands")
-    sets = stored(texts.join(shared.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
+    met = stored(shared.select("doc").distinct(), "documents-in-bands")
+    met = F.broadcast(met) if met.count() <= BROADCAST_IDS else met
+    sets = stored(texts.join(met, "doc", "left_semi").mapInArrow(_sets(words), "doc long, elements binary")
                   .dropDuplicates(["doc"]), "shingles")
     roots = shared.select("doc").distinct().withColumn("root", F.col("doc"))
     members = bands.withColumn("root", F.col("doc"))
