@@ -6,6 +6,8 @@
     python -m tallyroll segments --input CLEAN_FOLDER --output OUT
     python -m tallyroll series  --input CLEAN_FOLDER --output OUT
     python -m tallyroll dashboard --input CLEAN_FOLDER --output OUT
+    python -m tallyroll forecast --input CLEAN_FOLDER --output OUT
+    python -m tallyroll refresh --input EXTRACT.parquet --output OUT
 
 ``CLEAN_FOLDER`` holds ``order_lines.parquet``. Run it with ``spark-submit``
 or plain Python; cluster settings (master, memory, ``spark.checkpoint.dir``)
@@ -21,8 +23,8 @@ from tallyroll.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyroll", description="Retail order analytics jobs on Spark.")
-    parser.add_argument("job", choices=["clean", "reports", "star", "segments", "series", "dashboard"])
-    parser.add_argument("--input", required=True, help="extract file (clean) or folder of clean tables")
+    parser.add_argument("job", choices=["clean", "reports", "star", "segments", "series", "dashboard", "forecast", "refresh"])
+    parser.add_argument("--input", required=True, help="extract file (clean, refresh) or folder of clean tables")
     parser.add_argument("--output", required=True, help="output folder; earlier output is replaced")
     parser.add_argument("--month-first", action="store_true", help="read slash dates month first")
     parser.add_argument("--csv", action="store_true", help="the extract is CSV with a header row")
@@ -38,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
                                   fmt="csv" if args.csv else "parquet")
         result.audit.show(100, truncate=False)
         return
+    if args.job == "refresh":
+        from tallyroll.plans.refresh import refresh_all_outputs
+        refresh_all_outputs(spark, args.input, out).show(truncate=False)
+        return
     from tallyroll.sources import tables
     lines = tables.order_lines(spark, args.input)
     if args.job == "reports":
@@ -55,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "dashboard":
         from tallyroll.plans.dashboard import export_dashboard_datasets
         export_dashboard_datasets(lines, out)
+    elif args.job == "forecast":
+        from tallyroll.plans.forecast import export_sales_forecast
+        export_sales_forecast(lines, out)
 
 
 if __name__ == "__main__":

@@ -112,7 +112,7 @@ FROM r GROUP BY product_id HAVING count(*) > 1 ORDER BY product_id
 def csv_round_trip(raw: DataFrame, path: str) -> DataFrame:
     """Write the extract to CSV (replacing ``path``) and read it back with the declared schema."""
     write_csv(raw.select(*RAW_COLUMNS), path)
-    return read_raw_csv(raw.sparkSession, path).select(*RAW_COLUMNS)
+    return read_raw_csv(raw.sparkSession, path, line_breaks=True).select(*RAW_COLUMNS)
 
 
 def extract_blank_profile_job(spark: SparkSession, folder: str) -> DataFrame:

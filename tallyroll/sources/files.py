@@ -13,6 +13,9 @@ from tallyroll.sources.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 ORDER_COLUMNS = ["_src", "_pos"]
 
+# Quotes inside text are doubled, as most tools write them.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class UnsafeOverwriteError(RuntimeError):
     """The output path holds something other than an earlier completed output."""
@@ -45,15 +48,16 @@ def guard_overwrite(spark: SparkSession, path: str) -> None:
         raise UnsafeOverwriteError(f"{path} is not an earlier completed output; refusing to replace it")
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The extract as CSV with a header; dates stay text.
 
+    A blank field is null, a quoted blank is empty text. Set ``line_breaks`` if
+    values may hold some; each file is then read by a single task.
+
     Adds the hidden ``_src``/``_pos`` columns that record file order: the
     file name and block, then the position within the block.
     """
-    df = (spark.read.schema(RAW_SCHEMA).option("header", True)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "PERMISSIVE").csv(path))
+    df = spark.read.schema(RAW_SCHEMA).options(**CSV_TEXT, nullValue="\\N", multiLine=line_breaks, mode="PERMISSIVE").csv(path)
     return df.select(
         *RAW_COLUMNS,
         F.concat(F.col("_metadata.file_path"), F.lit("#"),
@@ -70,15 +74,14 @@ def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """The clean table as CSV with a header; both dates parsed as yyyy-MM-dd."""
-    return (spark.read.schema(CLEAN_SCHEMA).option("header", True)
+    return (spark.read.schema(CLEAN_SCHEMA).option("header", True).option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header, no index column, keeping white space; replaces earlier output."""
     guard_overwrite(df.sparkSession, path)
-    (df.write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -60,3 +60,17 @@ def test_clean_table_csv_round_trip(spark, sf_dir, scratch):
     back = read_clean_csv(spark, path)
     assert back.schema == lines.schema
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_raw_csv_keeps_any_text(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+    from tallyroll.sources import tables
+    from tallyroll.sources.files import read_raw_csv, write_csv
+    values = ["", None, " padded\t", "two\nlines", "cr\r\nlf", 'a "quote", comma', '"', "back\\", '\\"', "nan"]
+    text = F.array(*[F.lit(v) for v in values])
+    raw = tables.raw_order_lines(spark, odd_dir).limit(len(values)).coalesce(1)
+    raw = raw.withColumn("customer_name", F.get(text, F.monotonically_increasing_id().cast("int")))
+    path = os.path.join(scratch, "any-text-csv")
+    write_csv(raw, path)
+    back = [r["customer_name"] for r in read_raw_csv(spark, path, line_breaks=True).orderBy("_src", "_pos").collect()]
+    assert back == values
