@@ -24,6 +24,8 @@ BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 8, 8, 2
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 #: Shingles of a benchmark (24 bytes each) that are sent to every executor; larger benchmarks are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Ids of documents (about 40 bytes each) that are sent to every executor to pick their texts; more of them are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -82,8 +84,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     enough = (hits.select("doc", "item", "n_words", "shingle").distinct().join(weights, ["item", "shingle"])
               .groupBy("doc", "item", "n_words").agg(F.sum("weight").alias("shared"))
               .where(F.col("shared") >= similarity * (F.col("n_words") - (WORDS - 1))))
-    windows = hits.join(enough.select("doc", "item"), ["doc", "item"], "left_semi").groupBy("doc").agg(
-        F.collect_set(F.struct("n_words", "start")).alias("windows"))
+    windows = stored(hits.join(enough.select("doc", "item"), ["doc", "item"], "left_semi").groupBy("doc").agg(
+        F.collect_set(F.struct("n_words", "start")).alias("windows")), "benchmark-places")
+    if windows.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(windows.select("doc")), "doc", "left_semi")
     seen = texts.join(windows, "doc").select("doc", "windows", word_hashes(F.col("text")).alias("words"))
     seen = seen.select("doc", "words", F.explode("windows").alias("w"))
     seen = stored(seen.select("doc", "w.*", F.explode(shingles(F.slice("words", F.col("w.start") + 1, F.col("w.n_words")))).alias("shingle"))
