@@ -250,8 +250,10 @@ def candidates(members: DataFrame, turn: int) -> DataFrame:
 
     centres = members.groupBy("band").agg(F.array_distinct(F.array_compact(F.array(
         *[pick(True, i) for i in range(large)], *[pick(False, i) for i in range(rest)]))).alias("centres"))
-    pairs = members.where(~F.col("inside")).join(centres, "band").select(
-        "doc", "root", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre"))
+    # A large group's bands mostly have the same centres, so a document's are brought together before each gets a row.
+    pairs = (members.where(~F.col("inside")).join(centres, "band").groupBy("doc", "root")
+             .agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres"))
+             .select("doc", "root", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre")))
     ends = F.array_sort(F.array(F.struct("doc", "root"), F.col("centre")))
     return pairs.select(ends[0]["doc"].alias("a"), ends[1]["doc"].alias("b"),
                         ends[0]["root"].alias("root_a"), ends[1]["root"].alias("root_b")).distinct()
