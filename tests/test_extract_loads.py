@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 JOBS = [
     (quality.raw_extract_null_profile_job, quality.RAW_EXTRACT_NULL_PROFILE_SQL),
     (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (baskets.recommend_products_job, baskets.RECOMMEND_PRODUCTS_SQL),
     (extract_loads.rejected_extract_lines_job, extract_loads.REJECTED_EXTRACT_LINES_SQL),
     (extract_loads.restore_customer_details_job, extract_loads.RESTORE_CUSTOMER_DETAILS_SQL),
     (extract_loads.load_next_extract_job, extract_loads.LOAD_NEXT_EXTRACT_SQL),
