@@ -103,3 +103,20 @@ def test_empty_inputs(spark):
     empty = spark.createDataFrame([], "id string, v int")
     assert global_number(empty, [asc("v")], "n").count() == 0
     assert exact_percentiles(empty, ["v"], [0.5]) == {"v": [None]}
+
+
+def test_wide_columns_share_their_passes(spark, monkeypatch):
+    monkeypatch.setattr(Q, "SMALL_SELECT", 100)
+    n, columns = 5_000, {"a": "id * 7919 % 5000", "b": "if(id % 3 = 0, 5, id)", "c": "if(id % 10 = 0, null, -id / 8)", "d": "if(id < 2, id, null)", "e": "null"}
+    df = spark.range(n).selectExpr(*[f"cast({x} as double) as {c}" for c, x in columns.items()])
+    rows, probs = df.toPandas(), [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    searches, search = [], Q._search
+    monkeypatch.setattr(Q, "_search", lambda *args: searches.append(1) or search(*args))
+    got = exact_percentiles(df, list(columns), probs, strategy="select")
+    shared = len(searches)
+    for c in "abcd":
+        assert got[c] == pytest.approx(rows[c].quantile(probs).tolist())
+    assert got["e"] == [None] * len(probs)
+    searches.clear()
+    exact_percentiles(df, ["a"], probs, strategy="select")
+    assert shared == len(searches)
