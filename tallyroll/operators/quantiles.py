@@ -41,6 +41,11 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     return out
 
 
+def _between(found: dict[tuple[int, int], float], group: int, positions: list[tuple[int, int, float]]) -> list[float]:
+    ends = [(found[group, lo], found[group, hi], frac) for lo, hi, frac in positions]
+    return [a + (b - a) * frac if frac else a for a, b, frac in ends]
+
+
 def _search(pairs: DataFrame, wanted: dict[int, set[int]], sizes: dict[int, int]) -> dict[tuple[int, int], float]:
     """Values at 0-based ascending positions of several groups at once, by (group, position).
 
@@ -121,9 +126,7 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
         pairs = df.select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("_k"), F.col(columns[i]).cast("double").alias("_v")) for i in wide]))).where(F.col("_v").isNotNull())
         found = _search(pairs, {i: {p for lo, hi, _ in pos for p in (lo, hi)} for i, pos in wide.items()}, sizes_of)
-        for i, pos in wide.items():
-            ends = [(found[i, lo], found[i, hi], frac) for lo, hi, frac in pos]
-            result[columns[i]] = [a + (b - a) * frac if frac else a for a, b, frac in ends]
+        result |= {columns[i]: _between(found, i, pos) for i, pos in wide.items()}
     if dense:
         row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"p_{i}")
                        for i, c in enumerate(dense)]).first()
@@ -132,6 +135,23 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
     return result
 
 
+def percentiles_by_group(df: DataFrame, group: str, column: str, probs: Sequence[float]) -> dict[object, list[float]]:
+    """Exact percentiles of ``column`` in every group, all groups searched together.
+
+    For groups of any size but few in number, such as months: the driver
+    holds their results. Null groups and groups without values are left out.
+    """
+    known = df.select(group, F.col(column).cast("double").alias("_v")).where(F.col(group).isNotNull() & F.col("_v").isNotNull())
+    counts = {r[group]: r["count"] for r in known.groupBy(group).count().collect()}
+    if not counts:
+        return {}
+    positions = {i: _positions(n, probs) for i, n in enumerate(counts.values())}
+    number = F.create_map(*[F.lit(x) for i, g in enumerate(counts) for x in (g, i)])
+    found = _search(known.select(F.element_at(number, F.col(group)).alias("_k"), "_v"),
+                    {i: {p for lo, hi, _ in pos for p in (lo, hi)} for i, pos in positions.items()}, dict(enumerate(counts.values())))
+    return {g: _between(found, i, positions[i]) for i, g in enumerate(counts)}
+
+
 def value_at_position(df: DataFrame, column: str, position: int, n: int | None = None):
     """The value at 0-based ascending ``position`` among non-null ``column``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions import calendar as cal
 from tallyroll.operators.materialize import checkpointed
 from tallyroll.operators.numbering import asc, global_number
+from tallyroll.operators.quantiles import percentiles_by_group
 from tallyroll.plans.rfm import QUINTILES, segment_of
 from tallyroll.session import output_root
 from tallyroll.sources import tables
@@ -55,20 +56,12 @@ def place_in_month(df: DataFrame, value: str) -> DataFrame:
     return numbered.join(F.broadcast(starts), "month").withColumn("place", F.col("place") - F.col("start") - 1).drop("start")
 
 
-def monetary_edges(states: DataFrame) -> DataFrame:
-    """Exact, linearly interpolated quintile edges of the monetary value per month."""
-    placed = place_in_month(states.where(F.col("monetary").isNotNull()).select("month", "customer_id", "monetary"), "monetary")
-    at = F.explode(F.array(*[F.lit(q) * (F.col("n") - 1) for q in QUINTILES]))
-    near = placed.select("month", "place", F.col("monetary").cast("double").alias("value"), at.alias("at")).where(
-        F.col("place").isin(F.floor("at"), F.ceil("at")))
-    low, high = F.min("value"), F.max("value")
-    edges = near.groupBy("month", "at").agg(F.when(low == high, low).otherwise(
-        (F.ceil("at") - F.col("at")) * low + (F.col("at") - F.floor("at")) * high).alias("edge"))
-    return edges.groupBy("month").agg(F.collect_list("edge").alias("monetary_edges"))
-
-
-def edges_below(value: str, edges: str) -> Column:
-    below = F.filter(edges, lambda edge: F.col(value).cast("double") > edge)
+def edges_below(value: str, edges: dict) -> Column:
+    """How many of the month's quintile edges lie below the value."""
+    if not edges:
+        return F.lit(0)
+    by_month = F.create_map(*[x for month, own in edges.items() for x in (F.lit(month), F.array(*[F.lit(e) for e in own]))])
+    below = F.filter(F.try_element_at(by_month, F.col("month")), lambda edge: F.col(value).cast("double") > edge)
     return F.coalesce(F.size(below), F.lit(0))
 
 
@@ -83,13 +76,10 @@ def segment_history(lines: DataFrame) -> DataFrame:
     states = checkpointed(monthly_states(lines))
     latest = states.groupBy("month").agg(F.date_add(F.max("last_order"), 1).alias("snapshot"))
     recent = states.join(F.broadcast(latest), "month").withColumn("recency", F.datediff("snapshot", "last_order"))
-    recency_edges = recent.groupBy("month").agg(F.percentile("recency", QUINTILES).alias("recency_edges"))
-    placed = (place_in_month(recent, "frequency").join(F.broadcast(recency_edges), "month")
-              .join(F.broadcast(monetary_edges(states)), "month", "left"))
-    r_score = 5 - edges_below("recency", "recency_edges")
+    r_score = 5 - edges_below("recency", percentiles_by_group(recent, "month", "recency", QUINTILES))
     f_score = F.greatest(F.lit(1), F.ceil(5 * F.col("place") / F.greatest(F.col("n") - 1, F.lit(1))))
-    m_score = 1 + edges_below("monetary", "monetary_edges")
-    scored = placed.select("month", "customer_id", (r_score + f_score + m_score).cast("int").alias("rfm_score"))
+    m_score = 1 + edges_below("monetary", percentiles_by_group(states, "month", "monetary", QUINTILES))
+    scored = place_in_month(recent, "frequency").select("month", "customer_id", (r_score + f_score + m_score).cast("int").alias("rfm_score"))
     before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("month"))
     return scored.withColumn("segment", segment_of(F.col("rfm_score"))).withColumn("previous_segment", before).withColumn(
         "month", cal.year_month_label(F.col("month")))
