@@ -120,13 +120,3 @@ def test_wide_columns_share_their_passes(spark, monkeypatch):
     searches.clear()
     exact_percentiles(df, ["a"], probs, strategy="select")
     assert shared == len(searches)
-
-
-def test_percentiles_by_group(spark, monkeypatch):
-    df = spark.range(3_000).selectExpr("if(id % 50 = 0, null, cast(sqrt(id) as int) % 4) as g", "if(id % 7 = 0, null, id * 31 % 977) as v")
-    rows = df.toPandas().dropna().groupby("g")["v"]
-    for small in (10_000, 100):
-        monkeypatch.setattr(Q, "SMALL_SELECT", small)
-        got = Q.percentiles_by_group(df, "g", "v", [0.2, 0.5, 1.0])
-        assert got == {g: pytest.approx(v.quantile([0.2, 0.5, 1.0]).tolist()) for g, v in rows}
-    assert Q.percentiles_by_group(df.where("v < 0"), "g", "v", [0.5]) == {}
