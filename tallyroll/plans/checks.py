@@ -7,6 +7,8 @@ aggregate. ``assert_clean_table`` fails the job when any rule is broken.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +29,10 @@ def _flag(c: Column) -> Column:
 def line_rule_violations() -> dict[str, Column]:
     qty = F.col("quantity").cast("decimal(10,0)")
     expected_sales = F.round(qty * F.col("unit_price") * (F.lit(1).cast("decimal(1,0)") - F.col("discount")), 2)
-    expected_margin = F.round(F.try_divide(F.col("profit"), F.col("sales")), 4).cast("double")
-    margin_bad = F.when(F.col("sales") == 0, F.col("profit_margin") != 0).otherwise(
-        F.abs(F.col("profit_margin") - expected_margin) > F.lit(1e-9))
+    # A ratio halfway between two values of 4 places may be rounded to either; for any other, both of these are the same.
+    ratio, half = F.try_divide(F.col("profit"), F.col("sales")), F.lit(Decimal("0.00005"))
+    off = [F.abs(F.col("profit_margin") - nearest.cast("double")) for nearest in (F.ceil(ratio - half, 4), F.floor(ratio + half, 4))]
+    margin_bad = F.when(F.col("sales") == 0, F.col("profit_margin") != 0).otherwise(F.least(*off) > F.lit(1e-9))
     return {
         "no_nulls": F.greatest(*[F.col(c).isNull() for c in CLEAN_COLUMNS]),
         "quantity_positive": _flag(F.col("quantity") <= 0),
@@ -54,7 +57,8 @@ _RULE_SQL = [
     ("sales_formula", "sales <> round(quantity::DECIMAL(10,0) * unit_price * (1 - discount), 2)"),
     ("profit_formula", "profit <> sales - quantity::DECIMAL(10,0) * cost_price"),
     ("margin_formula", "CASE WHEN sales = 0 THEN profit_margin <> 0 "
-                       "ELSE abs(profit_margin - round(profit / sales, 4)) > 1e-9 END"),
+                       "ELSE abs(profit_margin - round(profit_margin, 4)) > 1e-9 "
+                       "OR abs(TRY_CAST(round(profit_margin, 4) AS DECIMAL(18,4)) * sales - profit) > 0.00005 * abs(sales) END"),
     ("returned_values", "returned NOT IN ('Yes', 'No')"),
 ]
 CLEAN_TABLE_CHECKS_SQL = " UNION ALL ".join(

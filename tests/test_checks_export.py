@@ -48,3 +48,12 @@ def test_checks_match_sql(spark, request, folder):
     from tests.oracle import assert_same
     d = request.getfixturevalue(folder)
     assert_same(table_checks.clean_table_checks(tables.order_lines(spark, d)), d, table_checks.CLEAN_TABLE_CHECKS_SQL)
+
+
+def test_margin_halfway_may_be_rounded_to_either_side(spark, small_dir):
+    line = tables.order_lines(spark, small_dir).limit(1)
+    # Amounts made up for this test: 13.56 / 96.00 is exactly 0.14125.
+    for margin, broken in ((0.1412, 0), (0.1413, 0), (0.14125, 1), (0.1411, 1), (0.1414, 1)):
+        made = line.withColumns({"sales": F.lit(Decimal("96.00")), "profit": F.lit(Decimal("13.56")), "profit_margin": F.lit(margin)})
+        got = {r["rule"]: r["violations"] for r in table_checks.clean_table_checks(made).collect()}
+        assert got["margin_formula"] == broken, margin
