@@ -42,3 +42,9 @@ def test_hot_keys_and_null_keys_keep_every_row(spark):
     got = attach_with_hot_keys(big, names, "k", share=4)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("hot", i, "H") for i in range(50)] + [("a", 1, "A"), (None, 2, None), ("gone", 3, None)], key=str)
+
+
+def test_recommendations_do_not_depend_on_blocks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_IN_BLOCK", 2_000)
+    monkeypatch.setattr(baskets, "SCORED_AT_ONCE", 1_000)
+    assert_same(baskets.recommend_products(tables.order_lines(spark, small_dir)), small_dir, baskets.RECOMMEND_PRODUCTS_SQL)
