@@ -245,12 +245,13 @@ def candidates(members: DataFrame, turn: int) -> DataFrame:
     members = members.join(most, "band").withColumn("inside", F.col("root") == F.col("most"))
 
     def pick(inside: bool, i: int) -> Column:
-        order = F.xxhash64("doc", "band", F.lit(turn), F.lit(i))
+        # The same order in every band, so that the bands of a large group mostly have the same centres.
+        order = F.xxhash64("doc", F.lit(turn), F.lit(i))
         return F.min(F.when(F.col("inside") == F.lit(inside), F.struct(order, F.struct("doc", "root").alias("pick"))))["pick"]
 
     centres = members.groupBy("band").agg(F.array_distinct(F.array_compact(F.array(
         *[pick(True, i) for i in range(large)], *[pick(False, i) for i in range(rest)]))).alias("centres"))
-    # A large group's bands mostly have the same centres, so a document's are brought together before each gets a row.
+    # A document's centres are brought together before each gets a row.
     pairs = (members.where(~F.col("inside")).join(centres, "band").groupBy("doc", "root")
              .agg(F.array_distinct(F.flatten(F.collect_set("centres"))).alias("centres"))
              .select("doc", "root", F.explode(F.filter("centres", lambda c: c["root"] != F.col("root"))).alias("centre")))
