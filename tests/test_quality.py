@@ -21,3 +21,12 @@ def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     back = quality.csv_round_trip(raw, os.path.join(scratch, "csv_trip"))
     assert back.schema == raw.schema
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_csv_files_stay_small_enough_for_a_task(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr("tallyroll.sources.files.CSV_ROWS_PER_FILE", 10)
+    raw = tables.raw_order_lines(spark, odd_dir).coalesce(1)
+    back = quality.csv_round_trip(raw, f"{scratch}/small-csv-files")
+    rows = raw.count()
+    assert len(back.inputFiles()) == -(-rows // 10) > 1
+    assert sorted(map(str, back.collect())) == sorted(map(str, raw.select(*back.columns).collect()))
