@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroll.plans import quality
 from tallyroll.sources import tables
+from tallyroll.sources.schemas import RAW_SCHEMA
 from tests.oracle import assert_same
 
 
@@ -23,10 +25,10 @@ def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
-def test_csv_files_stay_small_enough_for_a_task(spark, odd_dir, scratch, monkeypatch):
+def test_csv_files_stay_small_enough_for_a_task(spark, scratch, monkeypatch):
     monkeypatch.setattr("tallyroll.sources.files.CSV_ROWS_PER_FILE", 10)
-    raw = tables.raw_order_lines(spark, odd_dir).coalesce(1)
+    # Made-up lines: every column holds the row's number.
+    raw = spark.range(95, numPartitions=1).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
     back = quality.csv_round_trip(raw, f"{scratch}/small-csv-files")
-    rows = raw.count()
-    assert len(back.inputFiles()) == -(-rows // 10) > 1
+    assert len(back.inputFiles()) == 10
     assert sorted(map(str, back.collect())) == sorted(map(str, raw.select(*back.columns).collect()))
