@@ -70,11 +70,9 @@ def load_extract(raw: DataFrame, table: str, quarantine: str) -> None:
     table. Loading an extract again adds nothing to either.
     """
     spark = raw.sparkSession
-    clean = cleaning.clean_order_extract(raw).clean
-    dated = clean.where(F.col("order_date").isNotNull())
-    known = spark.read.parquet(table).select(*LINE_KEY)
-    dated.join(known, LINE_KEY, "left_anti").select(*CLEAN_COLUMNS).write.mode("append").parquet(table)
-    undated = clean.where(F.col("order_date").isNull())
+    clean = cleaning.clean_order_extract(raw, loaded=spark.read.parquet(table).select(*LINE_KEY)).clean
+    clean.where(F.col("order_date").isNotNull() & ~F.col("_loaded")).select(*CLEAN_COLUMNS).write.mode("append").parquet(table)
+    undated = clean.where(F.col("order_date").isNull()).select(*CLEAN_COLUMNS)
     undated.limit(0).write.mode("append").parquet(quarantine)
     undated.exceptAll(spark.read.schema(undated.schema).parquet(quarantine)).write.mode("append").parquet(quarantine)
 

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyroll.operators.lookup import attach_with_hot_keys
-from tallyroll.plans import baskets, extract_loads, quality, star_pages
+from tallyroll.plans import baskets, cleaning, extract_loads, quality, star_pages
 from tallyroll.session import scratch_path
 from tallyroll.sources import tables
+from tallyroll.sources.schemas import RAW_SCHEMA
 from tests.oracle import assert_same
 
 JOBS = [
@@ -48,3 +50,20 @@ def test_recommendations_do_not_depend_on_blocks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(baskets, "PAIRS_IN_BLOCK", 2_000)
     monkeypatch.setattr(baskets, "SCORED_AT_ONCE", 1_000)
     assert_same(baskets.recommend_products(tables.order_lines(spark, small_dir)), small_dir, baskets.RECOMMEND_PRODUCTS_SQL)
+
+
+def test_lines_are_not_dealt_out_again_to_find_those_loaded(spark):
+    ids = [("O1", "P1", "C1", "2024-01-05"), ("O1", "P1", "C1", "06/01/2024"), ("O2", "P1", "C1", "2024-01-05"), ("O3", "P1", None, "2024-01-05"), ("O4", "P1", "C1", None)]
+    keys = ["order_id", "product_id", "customer_id", "order_date"]
+    raw = spark.createDataFrame([tuple(dict(zip(keys, row)).get(c) for c in RAW_SCHEMA.names) for row in ids], RAW_SCHEMA)
+    loaded = spark.createDataFrame([row for row in ids if row[3]], keys).withColumn("order_date", F.try_to_date("order_date", "yyyy-MM-dd"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = cleaning.mark_loaded(cleaning.parse_and_dedupe(raw), loaded)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r["order_id"], r["order_date"].day if r["order_date"] else 0, r["_loaded"]) for r in marked.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert found == [("O1", 5, True), ("O1", 6, False), ("O2", 5, True), ("O3", 5, False), ("O4", 0, False)]
