@@ -30,7 +30,8 @@ def fit_effects(design: np.ndarray, n: np.ndarray, hits: np.ndarray, steps: int
 
     Each row of ``design`` stands for ``n`` trials with ``hits`` successes. Its
     columns may depend on each other; of equally good effects the step of least
-    length is taken. A step that makes the fit worse is halved.
+    length is taken. A step that makes the fit worse, by more than rounding, is
+    halved.
     """
     def likelihood(effects: np.ndarray) -> float:
         score = design @ effects
@@ -42,9 +43,10 @@ def fit_effects(design: np.ndarray, n: np.ndarray, hits: np.ndarray, steps: int
         p = chance(design @ effects)
         curve = design.T @ (design * (n * p * (1 - p))[:, None])
         step = np.linalg.lstsq(curve, design.T @ (hits - n * p), rcond=1e-12)[0]
-        while (new := likelihood(effects + step)) < best and np.abs(step).max() > 1e-12:
+        least = best - 1e-12 * abs(best)
+        while (new := likelihood(effects + step)) < least and np.abs(step).max() > 1e-12:
             step = step / 2
-        if new < best:
+        if new < least:
             break
         effects, best = effects + step, new
         if np.abs(step).max() < 1e-11:
