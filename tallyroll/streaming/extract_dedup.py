streaming_extract_dedup: work out each micro-batch once

Symptom: Each micro-batch was parsed, deduplicated and compared with earlier keys again for every use: to list its months, to write its rows and to write its keys. Its rows were also shuffled twice, once to group them and once to join them.
Evidence: Over 1.6 million extract lines the job read 19.3 million rows, shuffled 1,509 MB and took 160 CPU seconds.
Fix: The months come from the parsed dates alone, and the new keys are read from the rows just written. The order day is grouped and joined as the same two columns that are never null, so the join uses the grouping's shuffle.
Effect: at 1 GB of input CPU 2402 -> 2894 s, shuffle 16.77 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 9.54 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 17253 -> 12857 s, shuffle 101.42 -> 70.46 GB, spill 16.69 -> 16.52 GB, read 66.28 -> 60.13 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3273 -> 2219 s, shuffle 16.81 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 9.46 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -11,7 +11,7 @@ running the batch deduplication over the whole extract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyroll.plans.cleaning import LINE_KEYS, parse_extract_dates
 from tallyroll.sources.files import ORDER_COLUMNS
 from tallyroll.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tallyroll.streaming.versioned import compacted_before, read_all, write_version
+from tallyroll.streaming.versioned import compacted_before, read_all, read_version, write_version
 
 # Emitted keys are compacted into one snapshot every this many batches.
 COMPACT_EVERY = 50
@@ -36,30 +36,45 @@ def read_extract_stream(spark: SparkSession, path: str, files_per_batch: int = 1
                     F.col("_metadata.row_index").alias("_pos")))
 
 
+def _output_schema() -> T.StructType:
+    return T.StructType([T.StructField("_src", T.StringType()), T.StructField("_pos", T.LongType())]
+                        + [T.StructField(f.name, T.TimestampType() if f.name in ("order_date", "ship_date")
+                                         else f.dataType) for f in RAW_SCHEMA.fields])
+
+
 def _day(grain: str):
     return F.to_date("order_date") if grain == "day" else F.col("order_date")
 
 
+def _comparable(day: Column) -> dict[str, Column]:
+    """``day`` as two columns that are never null, so that unreadable days equal each other in a join too.
+
+    Grouped by and joined on the same plain columns, a batch's rows are shuffled once.
+    """
+    return {"_dated": day.isNotNull(), "_when": F.coalesce(day, F.lit("1970-01-01").cast("date"))}
+
+
 def dedupe_micro_batch(batch: DataFrame, batch_id: int, output_path: str, grain: str = "day",
                        compact_every: int = COMPACT_EVERY) -> None:
     """Emit the batch's first rows of keys not emitted by earlier batches."""
     spark = batch.sparkSession
-    parsed = parse_extract_dates(batch).withColumns({"_day": _day(grain),
-                                                     "_month": F.trunc("order_date", "month")})
-    first = (parsed.groupBy(*LINE_KEYS, "_day", "_month")
-             .agg(F.min(F.struct(*ORDER_COLUMNS, *RAW_COLUMNS)).alias("_r")))
+    parsed = parse_extract_dates(batch)
+    month = F.trunc("order_date", "month").alias("_month")
     key_schema = KEY_SCHEMA if grain == "day" else T.StructType(
         KEY_SCHEMA.fields[:3] + [T.StructField("_day", T.TimestampType()), KEY_SCHEMA.fields[4]])
     # A repeat shares its original's order day, hence its month: only the
     # months present in this batch need to be checked against history.
-    months = [r[0] for r in first.select("_month").distinct().collect()]
+    months = [r[0] for r in parsed.select(month).distinct().collect()]
     seen = compacted_before(spark, f"{output_path}/keys", f"{output_path}/key_snapshots", batch_id, key_schema,
                             "_month", compact_every, partition=("_month", months))
-    cond = [first[k] == seen[k] for k in LINE_KEYS] + [first["_day"].eqNullSafe(seen["_day"])]
-    fresh = first.join(seen, cond, "left_anti")
-    rows = fresh.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS + RAW_COLUMNS])
-    write_version(rows, f"{output_path}/rows", batch_id)
-    write_version(fresh.select(*LINE_KEYS, "_day", "_month"), f"{output_path}/keys", batch_id,
+    keys = [*LINE_KEYS, "_dated", "_when"]
+    first = (parsed.withColumns(_comparable(_day(grain))).groupBy(*keys)
+             .agg(F.min(F.struct(*ORDER_COLUMNS, *RAW_COLUMNS)).alias("_r")))
+    fresh = first.join(seen.withColumns(_comparable(F.col("_day"))), keys, "left_anti")
+    write_version(fresh.select("_r.*"), f"{output_path}/rows", batch_id)
+    # The keys are taken from the rows just written, not worked out again.
+    emitted = read_version(spark, f"{output_path}/rows", batch_id, _output_schema())
+    write_version(emitted.select(*LINE_KEYS, _day(grain).alias("_day"), month), f"{output_path}/keys", batch_id,
                   partition_by="_month")
 
 
@@ -75,7 +90,4 @@ def start_extract_dedup(stream: DataFrame, output_path: str, checkpoint_path: st
 
 def read_dedup_output(spark: SparkSession, output_path: str) -> DataFrame:
     """Emitted rows in extract order, with the parsed dates."""
-    schema = T.StructType([T.StructField("_src", T.StringType()), T.StructField("_pos", T.LongType())]
-                          + [T.StructField(f.name, T.TimestampType() if f.name in ("order_date", "ship_date")
-                                           else f.dataType) for f in RAW_SCHEMA.fields])
-    return read_all(spark, f"{output_path}/rows", schema).orderBy(*ORDER_COLUMNS).drop(*ORDER_COLUMNS)
+    return read_all(spark, f"{output_path}/rows", _output_schema()).orderBy(*ORDER_COLUMNS).drop(*ORDER_COLUMNS)

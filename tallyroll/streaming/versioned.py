@@ -21,6 +21,11 @@ def write_version(df: DataFrame, root: str, batch_id: int, partition_by: str | N
     w.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
+def read_version(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows that batch ``batch_id`` wrote."""
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+
+
 def _exists(spark: SparkSession, root: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
