segment_history: score customers by each month's edges, in place

Symptom: The history shuffled several times the size of its lines. After the monthly states were built, they were shuffled whole to rank frequency, to rank spending and to find each customer's previous segment.
Evidence: Over 1.4 million lines (0.04 GB, 5.0 million rows of history) those three shuffles had 223 of 308 MB. The job took 127 CPU seconds and 0.29 GB of disk.
Fix: Ranking now only finds the few customers at the edges between scores and needs just the ranked columns. Those edges, one row per calendar month, are joined to the states. The state of the month before is taken where a customer's months are already together, so the previous segment needs no shuffle.
Effect: at 1 GB of input CPU 1876 -> 1226 s, shuffle 3.61 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 7316 -> 6172 s, shuffle 21.77 -> 12.88 GB, spill 0.04 -> 0.95 GB, read 1.72 -> 1.76 GB, longest task 30 -> 39 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 1507 -> 1500 s, shuffle 3.61 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -1,9 +1,11 @@
 """Every customer's RFM segment as of each month's end, and the moves between segments.
 
-Lines are read once and reduced to one row per customer and month with
-purchases. Running totals over those rows give each customer's state at a
-month's end; it holds until the next purchase, while the scores, which compare
-all customers known by then, are made anew for every month.
+Lines are reduced to one row per customer and month with purchases. Running
+totals over those rows give each customer's state at a month's end; it holds
+until the next purchase, while the scores, which compare all customers known
+by then, are made anew for every month. Each month has a few edges between its
+scores, so a customer's scores of this month and the one before follow from
+their own row.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ from tallyroll.session import output_root
 from tallyroll.sources import tables
 from tallyroll.sources.files import write_table
 
+STATE = ["last_order", "frequency", "monetary"]
 HISTORY_SCHEMA = "month string, customer_id string, rfm_score int, segment string, previous_segment string"
 
 
 def monthly_states(lines: DataFrame) -> DataFrame:
     """Last order, orders and spending so far, per month and customer known by its end.
 
-    ``month`` is the month's first day. Lines without a date don't count.
+    ``month`` is the month's first day. The columns named ``previous_`` have
+    the state of the month before, null in the customer's first month. Lines
+    without a date don't count.
     """
     lines = lines.where(F.col("order_date").isNotNull())
     orders = lines.groupBy("customer_id", "order_id", cal.month_start().alias("month")).agg(
@@ -40,8 +45,11 @@ def monthly_states(lines: DataFrame) -> DataFrame:
         "customer_id", F.max("last_date").over(so_far).alias("last_order"), F.sum("orders").over(so_far).alias("frequency"),
         F.sum("sales").over(so_far).cast("decimal(28,2)").alias("monetary"), "month",
         F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month).alias("until"))
-    return states.select("customer_id", "last_order", "frequency", "monetary",
-                         F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"))
+    # Stored with one row per purchase month; the months without purchases are filled in at each reading.
+    stored = checkpointed(states.withColumns({f"previous_{c}": F.lag(c).over(by_month) for c in STATE}))
+    filled = stored.withColumn("at", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    return filled.select("customer_id", *STATE, F.col("at").alias("month"), *[
+        F.when(F.col("at") > F.col("month"), F.col(c)).otherwise(F.col(f"previous_{c}")).alias(f"previous_{c}") for c in STATE])
 
 
 def place_in_month(df: DataFrame, value: str) -> DataFrame:
@@ -55,21 +63,43 @@ def place_in_month(df: DataFrame, value: str) -> DataFrame:
     return numbered.join(F.broadcast(starts), "month").withColumn("place", F.col("place") - F.col("start") - 1).drop("start")
 
 
+def beside_edges(placed: DataFrame, edges: list[Column]) -> DataFrame:
+    """The customers at the places either side of each edge; ``at`` is the edge's place."""
+    ends = [end(edge) for edge in edges for end in (F.floor, F.ceil)]
+    return placed.where(F.col("place").isin(*ends)).withColumn("at", F.explode(F.array(*edges))).where(
+        F.col("place").isin(F.floor("at"), F.ceil("at")))
+
+
+def frequency_edges(states: DataFrame) -> DataFrame:
+    """Per month the last customer of each of the first four fifths, by frequency and then id."""
+    placed = place_in_month(states.select("month", "customer_id", "frequency"), "frequency")
+    last = beside_edges(placed, [F.floor(F.lit(i) * (F.col("n") - 1) / 5) for i in range(1, 5)])
+    return last.groupBy("month").agg(F.collect_list(F.struct("frequency", "customer_id")).alias("frequency_edges"))
+
+
 def monetary_edges(states: DataFrame) -> DataFrame:
     """Exact, linearly interpolated quintile edges of the monetary value per month."""
     placed = place_in_month(states.where(F.col("monetary").isNotNull()).select("month", "customer_id", "monetary"), "monetary")
-    at = F.explode(F.array(*[F.lit(q) * (F.col("n") - 1) for q in QUINTILES]))
-    near = placed.select("month", "place", F.col("monetary").cast("double").alias("value"), at.alias("at")).where(
-        F.col("place").isin(F.floor("at"), F.ceil("at")))
+    near = beside_edges(placed, [F.lit(q) * (F.col("n") - 1) for q in QUINTILES]).withColumn("value", F.col("monetary").cast("double"))
     low, high = F.min("value"), F.max("value")
     edges = near.groupBy("month", "at").agg(F.when(low == high, low).otherwise(
         (F.ceil("at") - F.col("at")) * low + (F.col("at") - F.floor("at")) * high).alias("edge"))
     return edges.groupBy("month").agg(F.collect_list("edge").alias("monetary_edges"))
 
 
-def edges_below(value: str, edges: str) -> Column:
-    below = F.filter(edges, lambda edge: F.col(value).cast("double") > edge)
-    return F.coalesce(F.size(below), F.lit(0))
+def edges_below(value: Column, edges: Column) -> Column:
+    return sum((F.coalesce((value > F.get(edges, F.lit(i))).cast("int"), F.lit(0)) for i in range(len(QUINTILES))), F.lit(0))
+
+
+def score_in_month(which: str = "") -> Column:
+    """The RFM score by a month's edges; ``which`` is the prefix of the state's and the edges' columns."""
+    state = {c: F.col(f"{which}{c}") for c in STATE}
+    recency = F.datediff(F.col(f"{which}snapshot"), state["last_order"]).cast("double")
+    customer = F.struct(state["frequency"].alias("frequency"), "customer_id")
+    r_score = 5 - edges_below(recency, F.col(f"{which}recency_edges"))
+    f_score = 1 + edges_below(customer, F.col(f"{which}frequency_edges"))
+    m_score = 1 + edges_below(state["monetary"].cast("double"), F.col(f"{which}monetary_edges"))
+    return (r_score + f_score + m_score).cast("int")
 
 
 def segment_history(lines: DataFrame) -> DataFrame:
@@ -80,19 +110,19 @@ def segment_history(lines: DataFrame) -> DataFrame:
     """
     if lines.where(F.col("order_date").isNotNull()).isEmpty():
         return lines.sparkSession.createDataFrame([], HISTORY_SCHEMA)
-    states = checkpointed(monthly_states(lines))
+    states = monthly_states(lines)
     latest = states.groupBy("month").agg(F.date_add(F.max("last_order"), 1).alias("snapshot"))
     recent = states.join(F.broadcast(latest), "month").withColumn("recency", F.datediff("snapshot", "last_order"))
-    recency_edges = recent.groupBy("month").agg(F.percentile("recency", QUINTILES).alias("recency_edges"))
-    placed = (place_in_month(recent, "frequency").join(F.broadcast(recency_edges), "month")
-              .join(F.broadcast(monetary_edges(states)), "month", "left"))
-    r_score = 5 - edges_below("recency", "recency_edges")
-    f_score = F.greatest(F.lit(1), F.ceil(5 * F.col("place") / F.greatest(F.col("n") - 1, F.lit(1))))
-    m_score = 1 + edges_below("monetary", "monetary_edges")
-    scored = placed.select("month", "customer_id", (r_score + f_score + m_score).cast("int").alias("rfm_score"))
-    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("month"))
-    return scored.withColumn("segment", segment_of(F.col("rfm_score"))).withColumn("previous_segment", before).withColumn(
-        "month", cal.year_month_label(F.col("month")))
+    recency_edges = recent.groupBy("month", "snapshot").agg(F.percentile("recency", QUINTILES).alias("recency_edges"))
+    edges = recency_edges.join(frequency_edges(states), "month").join(monetary_edges(states), "month", "left")
+    # One row per calendar month, however many lines there are.
+    edges = edges.withColumns({f"previous_{c}": F.lag(c).over(Window.orderBy("month")) for c in edges.columns if c != "month"})
+    scored = states.join(F.broadcast(edges), "month").select(
+        cal.year_month_label(F.col("month")).alias("month"), "customer_id", score_in_month().alias("rfm_score"),
+        F.when(F.col("previous_frequency").isNotNull(), score_in_month("previous_")).alias("previous_score"))
+    previous = F.when(F.col("previous_score").isNotNull(), segment_of(F.col("previous_score")))
+    return scored.select("month", "customer_id", "rfm_score", segment_of(F.col("rfm_score")).alias("segment"),
+                         previous.alias("previous_segment"))
 
 
 SEGMENT_HISTORY_SQL = """

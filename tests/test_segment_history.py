@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyroll.operators import numbering
 from tallyroll.plans.rfm import rfm_segments
 from tallyroll.plans.segment_history import SEGMENT_HISTORY_SQL, export_segment_history, segment_history
 from tallyroll.sources import tables
@@ -44,3 +45,33 @@ def test_gaps_late_lines_and_empty_tables(spark, small_dir):
     early = {tuple(r)[:2]: tuple(r)[2:] for r in segment_history(lines.where("order_date < '2024-06-01'")).collect()}
     assert early and all(rows[k] == v for k, v in early.items())
     assert segment_history(lines.limit(0)).count() == 0
+
+
+def _made_lines(spark, rows):
+    """Made-up order lines with only the columns that the history reads."""
+    return spark.createDataFrame(rows, "customer_id string, order_id string, order_date date, sales double").withColumn(
+        "sales", F.col("sales").cast("decimal(18,2)"))
+
+
+def test_lines_without_customer_order_or_sales(spark):
+    lines = _made_lines(spark, [
+        (None, "1", dt.date(2024, 1, 5), 7.0), (None, "2", dt.date(2024, 3, 5), 9.0), ("a", None, dt.date(2024, 1, 9), 5.0),
+        ("a", None, dt.date(2024, 2, 9), 5.0), ("b", "3", dt.date(2024, 2, 1), None), ("b", "3", dt.date(2024, 2, 1), None),
+        ("c", "4", dt.date(2024, 2, 3), 50.0), ("d", "5", dt.date(2024, 3, 3), 60.0)])
+    rows = {(r["month"], r["customer_id"]): r for r in segment_history(lines).collect()}
+    assert {k: r["rfm_score"] for k, r in rows.items()} == {
+        ("2024-01", None): 7, ("2024-01", "a"): 11,
+        ("2024-02", None): 3, ("2024-02", "a"): 10, ("2024-02", "b"): 7, ("2024-02", "c"): 14,
+        ("2024-03", None): 12, ("2024-03", "a"): 5, ("2024-03", "b"): 4, ("2024-03", "c"): 9, ("2024-03", "d"): 13}
+    months = ["2024-01", "2024-02", "2024-03"]
+    for (month, customer), row in rows.items():
+        before = rows.get((months[months.index(month) - 1], customer)) if month != months[0] else None
+        assert row["previous_segment"] == (before and before["segment"])
+
+
+def test_scoring_moves_no_customers(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
+    history = segment_history(_made_lines(spark, [(c, f"{c}{m}", dt.date(2024, m, 1), 5.0) for c in "abc" for m in (1, 3)]))
+    # The top of the plan scores each stored state where it is; only the few rows beside the edges are brought together.
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" not in plan
